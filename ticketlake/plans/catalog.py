@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import metrics
+from ticketlake.operators import metrics, queues, search, views
 from ticketlake.sources.tables import load_tables
 
 AS_OF_CONF = "ticketlake.as_of"
@@ -89,3 +89,92 @@ def agent_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_ticket_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.daily_ticket_trend(load_tables(spark, tables_dir), report_as_of(spark))
+
+
+def agent_active_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queues.agent_active_queue(load_tables(spark, tables_dir))
+
+
+def unassigned_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queues.unassigned_backlog(load_tables(spark, tables_dir))
+
+
+def recent_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queues.recent_tickets(load_tables(spark, tables_dir))
+
+
+def least_loaded_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queues.least_loaded_agent(load_tables(spark, tables_dir))
+
+
+def lookup_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.lookup_tickets(load_tables(spark, tables_dir))
+
+
+def requester_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.requester_tickets(load_tables(spark, tables_dir))
+
+
+def lookup_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.lookup_users(load_tables(spark, tables_dir))
+
+
+def list_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.list_agents(load_tables(spark, tables_dir))
+
+
+def visible_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.visible_tickets(load_tables(spark, tables_dir))
+
+
+def ticket_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.ticket_actions(load_tables(spark, tables_dir))
+
+
+def ticket_status_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.ticket_status_lookup(load_tables(spark, tables_dir))
+
+
+def ticket_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.ticket_details(load_tables(spark, tables_dir))
+
+
+def public_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.public_comments(load_tables(spark, tables_dir))
+
+
+def staff_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.staff_comments(load_tables(spark, tables_dir))
+
+
+def ticket_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.ticket_timeline(load_tables(spark, tables_dir))
+
+
+def ticket_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.ticket_ratings(load_tables(spark, tables_dir))
+
+
+def email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.email_conflicts(load_tables(spark, tables_dir))
+
+
+def user_deletability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.user_deletability(load_tables(spark, tables_dir))
+
+
+def ticket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.ticket_report(load_tables(spark, tables_dir))
+
+
+# Search parameters of the agent and administrator ticket searches.
+AGENT_SEARCH = {"status": "in_corso", "priority": "critica", "category": None, "search": "  vpn "}
+ADMIN_SEARCH = {"status": "in_corso", "search": " ERRORE "}
+
+
+def agent_ticket_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.agent_ticket_search(load_tables(spark, tables_dir), **AGENT_SEARCH)
+
+
+def admin_ticket_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.admin_ticket_search(load_tables(spark, tables_dir), **ADMIN_SEARCH)
