@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import metrics, queues, search, views
+from ticketlake.operators import metrics, queues, search, validation, views
 from ticketlake.sources.tables import load_tables
 
 AS_OF_CONF = "ticketlake.as_of"
@@ -178,3 +178,15 @@ def agent_ticket_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def admin_ticket_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.admin_ticket_search(load_tables(spark, tables_dir), **ADMIN_SEARCH)
+
+
+def validate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_tickets(load_tables(spark, tables_dir))
+
+
+def validate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_comments(load_tables(spark, tables_dir))
+
+
+def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_users(load_tables(spark, tables_dir))
