@@ -54,18 +54,20 @@ def _num_partitions(df: DataFrame) -> int:
 
 def positions(
     df: DataFrame,
-    row_id: str,
+    row_id: str | Sequence[str],
     by: Sequence[str],
     order: Sequence[OrderKey],
     name: str = "position",
 ) -> DataFrame:
-    """Return ``(row_id, name)``: 1-based position of each row within ``by``.
+    """Return ``(*row_id, name)``: 1-based position of each row within ``by``.
 
-    ``order`` must make the order total within a group (end it with the
-    unique ``row_id``).  With ``by`` empty the position is global.
+    ``row_id`` names the column (or columns) that identify a row uniquely;
+    ``order`` must make the order total within a group (end it with the row
+    id).  With ``by`` empty the position is global.
     """
+    ids = [row_id] if isinstance(row_id, str) else list(row_id)
     sort = [F.col(b).asc() for b in by] + [_sort_expr(o) for o in order]
-    needed = list(dict.fromkeys([*by, row_id, *[_name(o) for o in order]]))
+    needed = list(dict.fromkeys([*by, *ids, *[_name(o) for o in order]]))
     n = _num_partitions(df)
 
     # One range exchange, materialised once, so every consumer below sees
@@ -93,16 +95,17 @@ def positions(
     # partitions, so ``offsets`` has fewer rows than there are partitions.
     joined = local.join(F.broadcast(offsets), ["_pid", *by], "left")
     return joined.select(
-        row_id, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("int").alias(name)
+        *ids, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("int").alias(name)
     )
 
 
 def with_position(
     df: DataFrame,
-    row_id: str,
+    row_id: str | Sequence[str],
     by: Sequence[str],
     order: Sequence[OrderKey],
     name: str = "position",
 ) -> DataFrame:
     """``df`` with a ``name`` column from :func:`positions`, joined on ``row_id``."""
-    return df.join(positions(df, row_id, by, order, name), row_id, "inner")
+    ids = [row_id] if isinstance(row_id, str) else list(row_id)
+    return df.join(positions(df, ids, by, order, name), ids, "inner")

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import metrics, queues, search, validation, views
+from ticketlake.plans import reports
+from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
 from ticketlake.sources.tables import load_tables
 
 AS_OF_CONF = "ticketlake.as_of"
@@ -190,3 +191,63 @@ def validate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.validate_users(load_tables(spark, tables_dir))
+
+
+def add_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.add_comments(load_tables(spark, tables_dir)).outcomes
+
+
+def agent_set_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.agent_set_status(load_tables(spark, tables_dir)).outcomes
+
+
+def admin_set_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.admin_set_status(load_tables(spark, tables_dir)).outcomes
+
+
+def set_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.set_priority(load_tables(spark, tables_dir)).outcomes
+
+
+def close_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.close_tickets(load_tables(spark, tables_dir)).outcomes
+
+
+def reopen_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.reopen_tickets(load_tables(spark, tables_dir)).outcomes
+
+
+def assign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.assign_tickets(load_tables(spark, tables_dir)).outcomes
+
+
+def create_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.create_users(load_tables(spark, tables_dir)).outcomes
+
+
+def update_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.update_users(load_tables(spark, tables_dir)).outcomes
+
+
+def delete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.delete_users(load_tables(spark, tables_dir)).outcomes
+
+
+def analytics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.analytics_summary(load_tables(spark, tables_dir)).main
+
+
+def admin_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.admin_dashboard(load_tables(spark, tables_dir)).main
+
+
+def agent_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.agent_dashboard(load_tables(spark, tables_dir), report_as_of(spark)).main
+
+
+def ticket_dossier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ticket_dossier(load_tables(spark, tables_dir))
+
+
+def ticket_sla_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ticket_sla_facts(load_tables(spark, tables_dir))
