@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.plans import reports
 from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
+from ticketlake.sources import ingest
 from ticketlake.sources.tables import load_tables
 
 AS_OF_CONF = "ticketlake.as_of"
@@ -251,3 +252,12 @@ def ticket_dossier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticket_sla_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ticket_sla_facts(load_tables(spark, tables_dir))
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.constraint_violations(load_tables(spark, tables_dir))
+
+
+def ingest_ticket_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes a clean version under the session's output folder; returns counts."""
+    return ingest.ingest_ticket_tables(spark, load_tables(spark, tables_dir))
