@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.plans import reports
+from ticketlake.operators import intake
 from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
 from ticketlake.sources import ingest
+from ticketlake.sources.storage import new_run_dir
+from ticketlake.sources.tables import table_path
+from ticketlake.streaming import status_feed
 from ticketlake.sources.tables import load_tables
 
 AS_OF_CONF = "ticketlake.as_of"
@@ -261,3 +265,18 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_ticket_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes a clean version under the session's output folder; returns counts."""
     return ingest.ingest_ticket_tables(spark, load_tables(spark, tables_dir))
+
+
+def command_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intake.command_intake(load_tables(spark, tables_dir))
+
+
+def stream_ticket_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the status stream over the change log until caught up, then
+    returns the status table it maintains."""
+    run = new_run_dir(spark, "status_feed")
+    query = status_feed.start_status_feed(
+        spark, table_path(tables_dir, "status_history"), f"{run}/table", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return status_feed.read_status_table(spark, f"{run}/table")

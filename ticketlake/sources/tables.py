@@ -6,6 +6,7 @@ dataset per table under a common directory: ``<dir>/<name>.parquet``.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_reader(spark: SparkSession, name: str, path: str):
+    """A file-stream reader of table ``name`` with its declared schema.
+
+    A stream watches a folder; when ``path`` is a single local file, the
+    reader watches its folder and admits only files of that name.
+    """
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)), os.path.dirname(path)
+    return reader, path
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
