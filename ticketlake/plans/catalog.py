@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.plans import reports
 from ticketlake.operators import intake
+from ticketlake.operators import assignment
 from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
 from ticketlake.sources import ingest
 from ticketlake.sources.storage import new_run_dir
@@ -280,3 +281,11 @@ def stream_ticket_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return status_feed.read_status_table(spark, f"{run}/table")
+
+
+def create_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assignment.create_tickets(load_tables(spark, tables_dir)).outcomes
+
+
+def auto_assign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assignment.auto_assign_tickets(load_tables(spark, tables_dir)).outcomes
