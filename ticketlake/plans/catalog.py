@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.plans import reports
 from ticketlake.operators import intake
-from ticketlake.operators import assignment, ordered
+from ticketlake.operators import assignment, notifications, ordered
 from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
 from ticketlake.sources import ingest
 from ticketlake.sources.storage import new_run_dir
@@ -293,3 +293,7 @@ def auto_assign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered.apply_commands(load_tables(spark, tables_dir)).outcomes
+
+
+def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notifications.notification_outbox(load_tables(spark, tables_dir))
