@@ -6,7 +6,8 @@ Tickets are independent of one another: everything a command needs from
 outside its ticket (the actor's role, whether a named assignee exists, the
 form checks, and the agent an auto-assign request gets) is joined onto the
 command before the fold, as of the start of the batch.  The fold then runs
-per ticket, in parallel across tickets.
+per ticket, in parallel across tickets: one ordered pass over each
+hash partition of tickets.
 """
 
 from __future__ import annotations
@@ -32,86 +33,91 @@ _OUT_SCHEMA = (
 
 
 def _ticket_folder(statuses, priorities, done, staff, admin):
-    """A self-contained pandas function folding one ticket's commands."""
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "cmd_id"])
-        first = pdf.iloc[0]
-        exists = bool(first["t_exists"])
-        st = first["t_status"]
-        pr = first["t_priority"]
-        asg = None if pd.isna(first["t_assignee"]) else int(first["t_assignee"])
-        upd = first["t_updated_at"]
-        rated = bool(first["t_rated"]) if exists else False
-        owner = None if pd.isna(first["t_owner"]) else int(first["t_owner"])
-        out = []
-        for step, r in enumerate(pdf.itertuples(index=False), start=1):
-            actor = None if pd.isna(r.actor_id) else int(r.actor_id)
-            role = r.actor_role if isinstance(r.actor_role, str) else None
-            is_staff = role in staff
-            is_admin = role == admin
-            is_owner = exists and actor is not None and owner == actor
-            is_assignee = exists and actor is not None and asg == actor
-            outcome = "rejected"
-            a, ch = r.action, r.channel
-            if not exists:
+    """A self-contained pandas function folding commands sorted by
+    ``(ticket_id, ts, cmd_id)``; a ticket's state is carried across Arrow
+    batches, so one Python pass serves a whole partition."""
+
+    columns = [
+        "cmd_id", "ticket_id", "action", "outcome", "status", "priority", "assigned_to", "updated_at", "rated", "step",
+    ]
+
+    def fold(batches):
+        tid = None
+        exists = st = pr = asg = upd = owner = None
+        rated = False
+        step = 0
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                if r.ticket_id != tid:
+                    tid = r.ticket_id
+                    exists = bool(r.t_exists)
+                    st, pr, upd = r.t_status, r.t_priority, r.t_updated_at
+                    asg = None if pd.isna(r.t_assignee) else int(r.t_assignee)
+                    owner = None if pd.isna(r.t_owner) else int(r.t_owner)
+                    rated = bool(r.t_rated) if exists else False
+                    step = 0
+                step += 1
+                actor = None if pd.isna(r.actor_id) else int(r.actor_id)
+                role = r.actor_role if isinstance(r.actor_role, str) else None
+                is_staff = role in staff
+                is_admin = role == admin
+                is_owner = exists and actor is not None and owner == actor
+                is_assignee = exists and actor is not None and asg == actor
                 outcome = "rejected"
-            elif a == "comment":
-                access = (
-                    (ch == "requester" and is_owner and st != "chiuso")
-                    or (ch == "agent" and is_staff and is_assignee)
-                    or (ch == "admin" and is_admin)
-                )
-                outcome = "applied" if access and bool(r.comment_ok) else "rejected"
-            elif a == "set_status" and ch == "agent":
-                if not is_staff or not is_assignee or r.status not in ("in_corso", "risolto"):
+                a, ch = r.action, r.channel
+                if not exists:
                     outcome = "rejected"
-                elif r.status == st:
-                    outcome = "noop"
-                else:
-                    outcome, st, upd = "applied", r.status, r.ts
-            elif a == "set_status" and ch == "admin":
-                if not is_admin:
-                    outcome = "rejected"
-                elif r.status not in statuses or r.status == st:
-                    outcome = "noop"
-                else:
-                    outcome, st, upd = "applied", r.status, r.ts
-            elif a == "set_priority":
-                ok_channel = (ch == "agent" and is_staff and is_assignee) or (ch == "admin" and is_admin)
-                if r.priority not in priorities or st in done or not ok_channel:
-                    outcome = "rejected"
-                elif ch == "agent" and r.priority == pr:
-                    outcome = "noop"
-                else:
-                    outcome, pr, upd = "applied", r.priority, r.ts
-            elif a == "close":
-                due = not pd.isna(r.score_int)
-                if not is_owner or st != "risolto" or (due and rated):
-                    outcome = "rejected"
-                else:
-                    outcome, st, upd, rated = "applied", "chiuso", r.ts, rated or due
-            elif a == "reopen":
-                if not is_owner or st != "chiuso":
-                    outcome = "rejected"
-                else:
-                    outcome, st, upd = "applied", "aperto", r.ts
-            elif a in ("assign", "auto_assign"):
-                new = None if pd.isna(r.new_assignee) else int(r.new_assignee)
-                if not is_admin or not bool(r.assignee_ok):
-                    outcome = "rejected"
-                else:
-                    outcome, asg, upd = "applied", new, r.ts
-                    if new is not None and st == "aperto":
-                        st = "in_corso"
-            out.append((int(r.cmd_id), int(r.ticket_id), a, outcome, st, pr, asg, upd, rated, step))
-        return pd.DataFrame(
-            out,
-            columns=[
-                "cmd_id", "ticket_id", "action", "outcome", "status", "priority", "assigned_to", "updated_at",
-                "rated", "step",
-            ],
-        )
+                elif a == "comment":
+                    access = (
+                        (ch == "requester" and is_owner and st != "chiuso")
+                        or (ch == "agent" and is_staff and is_assignee)
+                        or (ch == "admin" and is_admin)
+                    )
+                    outcome = "applied" if access and bool(r.comment_ok) else "rejected"
+                elif a == "set_status" and ch == "agent":
+                    if not is_staff or not is_assignee or r.status not in ("in_corso", "risolto"):
+                        outcome = "rejected"
+                    elif r.status == st:
+                        outcome = "noop"
+                    else:
+                        outcome, st, upd = "applied", r.status, r.ts
+                elif a == "set_status" and ch == "admin":
+                    if not is_admin:
+                        outcome = "rejected"
+                    elif r.status not in statuses or r.status == st:
+                        outcome = "noop"
+                    else:
+                        outcome, st, upd = "applied", r.status, r.ts
+                elif a == "set_priority":
+                    ok_channel = (ch == "agent" and is_staff and is_assignee) or (ch == "admin" and is_admin)
+                    if r.priority not in priorities or st in done or not ok_channel:
+                        outcome = "rejected"
+                    elif ch == "agent" and r.priority == pr:
+                        outcome = "noop"
+                    else:
+                        outcome, pr, upd = "applied", r.priority, r.ts
+                elif a == "close":
+                    due = not pd.isna(r.score_int)
+                    if not is_owner or st != "risolto" or (due and rated):
+                        outcome = "rejected"
+                    else:
+                        outcome, st, upd, rated = "applied", "chiuso", r.ts, rated or due
+                elif a == "reopen":
+                    if not is_owner or st != "chiuso":
+                        outcome = "rejected"
+                    else:
+                        outcome, st, upd = "applied", "aperto", r.ts
+                elif a in ("assign", "auto_assign"):
+                    new = None if pd.isna(r.new_assignee) else int(r.new_assignee)
+                    if not is_admin or not bool(r.assignee_ok):
+                        outcome = "rejected"
+                    else:
+                        outcome, asg, upd = "applied", new, r.ts
+                        if new is not None and st == "aperto":
+                            st = "in_corso"
+                out.append((int(r.cmd_id), int(r.ticket_id), a, outcome, st, pr, asg, upd, rated, step))
+            yield pd.DataFrame(out, columns=columns)
 
     return fold
 
@@ -162,7 +168,11 @@ def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     fold = _ticket_folder(
         schemas.STATUSES, schemas.PRIORITIES, schemas.DONE_STATUSES, schemas.STAFF_ROLES, schemas.ADMIN_ROLE
     )
-    outcomes = c.groupBy("ticket_id").applyInPandas(fold, _OUT_SCHEMA)
+    # Hash-partition by ticket and sort each partition by (ticket, ts,
+    # cmd_id): a ticket's commands are contiguous and in order, and one
+    # pass per partition folds them all.
+    ordered = c.repartition("ticket_id").sortWithinPartitions("ticket_id", "ts", "cmd_id")
+    outcomes = ordered.mapInPandas(fold, _OUT_SCHEMA)
 
     def tickets_after() -> DataFrame:
         last = outcomes.groupBy("ticket_id").agg(
