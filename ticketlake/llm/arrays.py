@@ -73,3 +73,18 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ends[both - 1] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     return starts, ends, np.searchsorted(starts, at)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``key`` into tables of about ``rows`` rows that end where a key ends."""
+    held = None
+    for batch in batches:
+        held = pa.concat_tables([t for t in (held, pa.Table.from_batches([batch])) if t is not None])
+        if held.num_rows >= rows:
+            keys = held[key].combine_chunks()
+            last = pc.index(keys, keys[-1]).as_py()
+            if last:
+                yield held.slice(0, last)
+                held = held.slice(last)
+    if held is not None and held.num_rows:
+        yield held
