@@ -22,7 +22,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
-        .config("ticketlake.output.dir", scratch + "/output")
+        .config("spark.ticketlake.output.dir", scratch + "/output")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

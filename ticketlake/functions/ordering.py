@@ -10,8 +10,8 @@ numbers its own piece, and a small table of per-piece offsets (at most one
 continuing group per partition, so bounded by the partition count) is
 broadcast to stitch the pieces together.
 
-Only the key and ordering columns travel through the numbering; the result
-is joined back to the full rows on their unique id.
+The rows themselves are partitioned, written once and numbered where they
+lie, so nothing is computed twice or joined back.
 """
 
 from __future__ import annotations
@@ -52,31 +52,29 @@ def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def positions(
+def with_position(
     df: DataFrame,
     row_id: str | Sequence[str],
     by: Sequence[str],
     order: Sequence[OrderKey],
     name: str = "position",
+    kind: str = "int",
 ) -> DataFrame:
-    """Return ``(*row_id, name)``: 1-based position of each row within ``by``.
+    """``df`` with a column ``name``: the 1-based position of each row within ``by``.
 
-    ``row_id`` names the column (or columns) that identify a row uniquely;
-    ``order`` must make the order total within a group (end it with the row
-    id).  With ``by`` empty the position is global.
+    ``row_id`` names the column (or columns) that identify a row uniquely and
+    ends the order.  With ``by`` empty the position is global.
     """
     ids = [row_id] if isinstance(row_id, str) else list(row_id)
+    order = [*order, *[i for i in ids if i not in map(_name, order)]]
     sort = [F.col(b).asc() for b in by] + [_sort_expr(o) for o in order]
-    needed = list(dict.fromkeys([*by, *ids, *[_name(o) for o in order]]))
-    n = _num_partitions(df)
 
     # One range exchange, materialised once, so every consumer below sees
     # the same partition boundaries (sampling is not repeatable across
     # separate exchanges).
     checkpoint_dir(df.sparkSession)
     ranged = (
-        df.select(*needed)
-        .repartitionByRange(n, *sort)
+        df.repartitionByRange(_num_partitions(df), *sort)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -89,23 +87,26 @@ def positions(
     offsets = (
         pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .filter(F.col("_off") > 0)
-        .select("_pid", *by, "_off")
+        .select("_pid", *[F.col(b).alias(f"_by_{b}") for b in by], "_off")
+        .withColumnRenamed("_pid", "_piece")
     )
     # Only the first group of a partition can continue from earlier
     # partitions, so ``offsets`` has fewer rows than there are partitions.
-    joined = local.join(F.broadcast(offsets), ["_pid", *by], "left")
-    return joined.select(
-        *ids, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("int").alias(name)
-    )
+    same = F.col("_pid") == F.col("_piece")
+    for b in by:
+        same &= F.col(b).eqNullSafe(F.col(f"_by_{b}"))
+    joined = local.join(F.broadcast(offsets), same, "left")
+    return joined.select(*df.columns, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast(kind).alias(name))
 
 
-def with_position(
+def positions(
     df: DataFrame,
     row_id: str | Sequence[str],
     by: Sequence[str],
     order: Sequence[OrderKey],
     name: str = "position",
 ) -> DataFrame:
-    """``df`` with a ``name`` column from :func:`positions`, joined on ``row_id``."""
+    """``(*row_id, name)`` of :func:`with_position`, as BIGINT, for numbers that become ids."""
     ids = [row_id] if isinstance(row_id, str) else list(row_id)
-    return df.join(positions(df, ids, by, order, name), ids, "inner")
+    needed = list(dict.fromkeys([*by, *ids, *map(_name, order)]))
+    return with_position(df.select(*needed), ids, by, order, name, "long").select(*ids, name)

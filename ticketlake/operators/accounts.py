@@ -8,6 +8,8 @@ joined back on the full ``(key, ts, cmd_id)`` so the join is not skewed.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def update_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResu
     )
     c = c.join(target, "user_id", "left")
     n, e, errors = user_form(F.col("action"), F.col("name"), F.col("email"), F.col("role"))
-    conflicts = email_conflicts(t).select("cmd_id", F.lit(True).alias("_conflict"))
+    conflicts = email_conflicts(replace(t, user_commands=src)).select("cmd_id", F.lit(True).alias("_conflict"))
     c = c.withColumn("_name", n).withColumn("_email", e).withColumn("_errors", errors).join(conflicts, "cmd_id", "left")
     profile_ok = (
         (F.col("action") == "update_profile")

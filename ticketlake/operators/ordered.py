@@ -16,16 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.assignment import auto_assign_tickets
+from ticketlake.operators.assignment import auto_assign_tickets, create_tickets
 from ticketlake.operators.common import distinct_commands
 from ticketlake.operators.validation import comment_error
-from ticketlake.operators.workflow import APPLIED, WriteResult, command_context, rating_score
+from ticketlake.operators.workflow import APPLIED, REJECTED, WriteResult, command_context, rating_score
 from ticketlake.functions.text import js_trim
 from ticketlake.sources import schemas
 from ticketlake.sources.tables import Tables
 
-FOLDED_ACTIONS = ("comment", "set_status", "set_priority", "close", "reopen", "assign", "auto_assign")
-
 _OUT_SCHEMA = (
     "cmd_id long, ticket_id long, action string, outcome string, status string, priority string, "
     "assigned_to long, updated_at timestamp_ntz, rated boolean, step int"
@@ -117,7 +115,8 @@ def _ticket_folder(statuses, priorities, done, staff, admin):
                         if new is not None and st == "aperto":
                             st = "in_corso"
                 out.append((int(r.cmd_id), int(r.ticket_id), a, outcome, st, pr, asg, upd, rated, step))
-            yield pd.DataFrame(out, columns=columns)
+            # As objects, ids next to missing ones keep all their digits.
+            yield pd.DataFrame(out, columns=columns, dtype=object)
 
     return fold
 
@@ -125,11 +124,14 @@ def _ticket_folder(statuses, priorities, done, staff, admin):
 def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     """Fold a mixed command log per ticket in request order.
 
-    Outcomes carry the ticket's state after each command; ``rows("tickets")``
+    Every command gets one outcome, also one that opens a ticket or names
+    none.  Outcomes carry the ticket's state after each command; ``rows("tickets")``
     gives every ticket after the whole log.
     """
     src = commands if commands is not None else t.require_commands()
-    cmds = distinct_commands(src, *FOLDED_ACTIONS).filter(F.col("ticket_id").isNotNull())
+    asked = distinct_commands(src).filter(F.coalesce(F.col("action") != "create", F.lit(True)))
+    cmds = asked.filter(F.col("ticket_id").isNotNull())
+    created = create_tickets(t, src)
     rated = t.ratings.select("ticket_id").distinct().withColumn("t_rated", F.lit(True))
     picks = auto_assign_tickets(t, src).outcomes.select("cmd_id", F.col("agent_id").alias("_pick"))
     users = t.users.select(F.col("id").alias("assignee_id"), F.lit(True).alias("_assignee_known"))
@@ -148,20 +150,20 @@ def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
         "ts",
         "action",
         "channel",
-        "actor_id",
+        F.col("actor_id").cast("string").alias("actor_id"),
         F.col("_actor_role").alias("actor_role"),
         "ticket_id",
         "status",
         "priority",
-        new_assignee.alias("new_assignee"),
+        new_assignee.cast("string").alias("new_assignee"),
         assignee_ok.alias("assignee_ok"),
         comment_error(js_trim("content"), F.col("channel")).isNull().alias("comment_ok"),
         rating_score(F.col("score")).alias("score_int"),
         F.col("_t_exists").alias("t_exists"),
-        F.col("_t_owner").alias("t_owner"),
+        F.col("_t_owner").cast("string").alias("t_owner"),
         F.col("_t_status").alias("t_status"),
         F.col("_t_priority").alias("t_priority"),
-        F.col("_t_assignee").alias("t_assignee"),
+        F.col("_t_assignee").cast("string").alias("t_assignee"),
         F.col("_t_updated_at").alias("t_updated_at"),
         F.coalesce("t_rated", F.lit(False)).alias("t_rated"),
     )
@@ -172,14 +174,42 @@ def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     # cmd_id): a ticket's commands are contiguous and in order, and one
     # pass per partition folds them all.
     ordered = c.repartition("ticket_id").sortWithinPartitions("ticket_id", "ts", "cmd_id")
-    outcomes = ordered.mapInPandas(fold, _OUT_SCHEMA)
+    folded = ordered.mapInPandas(fold, _OUT_SCHEMA)
+    opened = F.col("outcome") == APPLIED
+    when = distinct_commands(src, "create").select("cmd_id", "ts")
+    new = created.outcomes.join(when, "cmd_id").select(
+        "cmd_id",
+        "ticket_id",
+        F.lit("create").alias("action"),
+        "outcome",
+        F.when(opened, F.lit("aperto")).alias("status"),
+        "priority",
+        "assigned_to",
+        F.when(opened, F.col("ts")).alias("updated_at"),
+        F.lit(False).alias("rated"),
+        F.lit(1).alias("step"),
+    )
+    # A request that names no ticket changes nothing, but it gets its answer.
+    nowhere = asked.filter(F.col("ticket_id").isNull()).select(
+        "cmd_id",
+        "ticket_id",
+        "action",
+        F.lit(REJECTED).alias("outcome"),
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("string").alias("priority"),
+        F.lit(None).cast("long").alias("assigned_to"),
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+        F.lit(False).alias("rated"),
+        F.lit(1).alias("step"),
+    )
+    outcomes = folded.unionByName(new).unionByName(nowhere)
 
     def tickets_after() -> DataFrame:
-        last = outcomes.groupBy("ticket_id").agg(
+        last = folded.groupBy("ticket_id").agg(
             F.max(F.struct("step", "status", "priority", "assigned_to", "updated_at")).alias("_z")
         )
         cur = t.tickets.join(last.withColumnRenamed("ticket_id", "id"), "id", "left")
-        return cur.select(
+        after = cur.select(
             "id",
             "user_id",
             "title",
@@ -191,9 +221,6 @@ def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
             "created_at",
             F.when(F.col("_z").isNull(), F.col("updated_at")).otherwise(F.col("_z.updated_at")).alias("updated_at"),
         )
+        return after.unionByName(created.rows("tickets"))
 
     return WriteResult(outcomes=outcomes, owed={"tickets": tickets_after})
-
-
-def applied_only(outcomes: DataFrame) -> DataFrame:
-    return outcomes.filter(F.col("outcome") == APPLIED)

@@ -2,7 +2,7 @@
 
 ``tables_dir`` holds one Parquet dataset per table (``users.parquet``,
 ``tickets.parquet``, ...).  Report jobs that depend on "today" take their
-reporting time from the session setting ``ticketlake.as_of``
+reporting time from the session setting ``spark.ticketlake.as_of``
 (``YYYY-MM-DD HH:MM:SS``, UTC), defaulting to the snapshot time of the
 exported tables.
 """
@@ -21,7 +21,7 @@ from ticketlake.sources.tables import table_path
 from ticketlake.streaming import status_feed
 from ticketlake.sources.tables import load_tables
 
-AS_OF_CONF = "ticketlake.as_of"
+AS_OF_CONF = "spark.ticketlake.as_of"
 # Snapshot time of the exported operational tables (end of 2026-06-30, UTC).
 SNAPSHOT_AS_OF = "2026-06-30 23:59:59"
 

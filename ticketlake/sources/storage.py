@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "ticketlake.output.dir"
+OUTPUT_DIR_CONF = "spark.ticketlake.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Base folder for tables written by batch jobs.
 
-    ``ticketlake.output.dir`` when set, otherwise a folder inside the
+    ``spark.ticketlake.output.dir`` when set, otherwise a folder inside the
     checkpoint folder.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
