@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.sources.storage import new_run_dir
 
 
+#: Folders that this process has written and not yet released.
+_written: list[str] = []
+
+
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
@@ -15,10 +19,21 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     reread and every consumer sees the same rows.
     """
     path = new_run_dir(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_materialized(spark: SparkSession) -> None:
+    """Delete what :func:`materialized` has written so far.
+
+    Only for callers that have stored every result that depends on it.
+    """
+    while _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """One struct column ``row`` of all columns, so that working columns can't clash with them."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))

@@ -72,17 +72,20 @@ def mix_sources(
     ``doc_id``, so reruns agree; rows that repeat an id are told apart by size,
     and if that is the same too, it doesn't matter which comes first.
     """
+    # Texts are written once; all queueing is done with a few numbers per document.
     size = F.coalesce(F.regexp_count(F.col("row.text"), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = packed(docs).select(
-        "row", size.alias("size"), F.col("row.source").alias("source"), F.xxhash64(F.col("row.doc_id")).alias("turn")
+    rows = materialized(
+        packed(docs).select("row", F.monotonically_increasing_id().alias("key"), size.alias("size")), "mixing-rows"
     )
-    sized = materialized(sized, "mixing-sizes")
+    sized = rows.select(
+        "key", "size", F.col("row.source").alias("source"), F.col("row.doc_id").alias("doc_id")
+    ).withColumn("turn", F.xxhash64("doc_id"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, budget, repeats)
 
     # Leading bits of the turn cut every queue into slices that follow each other.
-    rows = sized.count()
-    bits = max(0, (rows // SLICE_ROWS)).bit_length()
+    count = rows.count()
+    bits = (count // SLICE_ROWS).bit_length()
     part = F.shiftright("turn", 64 - bits) if bits else F.lit(0).cast("long")
     sliced = sized.withColumn("slice", part)
     in_queue = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,26 +99,27 @@ def mix_sources(
     slices = slices.join(targets, F.col("_source").eqNullSafe(F.col("_target_source"))).drop("_target_source")
     in_slice = (
         Window.partitionBy("source", "slice")
-        .orderBy("turn", "row.doc_id", "size")
+        .orderBy("turn", "doc_id", "size", "key")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     queued = (
         sliced.withColumn("within", F.sum("size").over(in_slice))
         .join(slices, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slice") == F.col("_slice")))
         .withColumn("sent", F.col("before") + F.col("within"))
-        .select("row", "size", "source_size", "target", "sent")
+        .select("key", "size", "source_size", "target", "sent")
     )
     queued = materialized(queued, "mixing-queues")
     words = targets.agg(F.sum("target")).first()[0] or 0.0
-    last = _last_finish(queued, words, rows, repeats)
+    last = _last_finish(queued, words, count, repeats)
     times = sum(F.when(_finish(i) <= F.lit(last), 1).otherwise(0) for i in range(repeats))
+    taken = queued.select("key", "source_size", "target", (F.col("size") * times).alias("taken"))
     return unpacked(
-        queued,
+        rows.join(taken, "key"),
         {
             "size": F.col("size"),
             "source_size": F.col("source_size"),
             "target": F.col("target"),
-            "taken": F.col("size") * times,
+            "taken": F.col("taken"),
         },
     )
 
