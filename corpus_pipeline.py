@@ -1,7 +1,8 @@
 """From raw documents to token ids for training.
 
-Each stage takes the documents that the one before it kept.  All but the last
-return the columns of ``documents``.
+Each stage takes the documents that the one before it kept, written and read
+again, and so begins by deleting the working tables of the stages before it.
+All but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.exact import mark_exact_duplicates
-from ticketlake.llm.frames import materialized
+from ticketlake.llm.frames import release_materialized
 from ticketlake.llm.mixing import mix_sources
 from ticketlake.llm.nearcopies import mark_near_duplicates
 from ticketlake.llm.pieces import encode_pieces, read_model
 from ticketlake.llm.quality import learn_quality, score_quality
+from ticketlake.sources.storage import new_run_dir
 
 #: Documents whose quality score is below this go.
 LEAST_QUALITY = 0.3
@@ -23,22 +25,26 @@ LEAST_QUALITY = 0.3
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that compress like text labelled bad."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    release_materialized(spark)
     model = learn_quality(docs, labels, F.lit(True))
     return score_quality(docs, model).filter(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
+    release_materialized(spark)
     return mark_exact_duplicates(docs).filter("kept").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    release_materialized(spark)
     return mark_near_duplicates(docs).filter("kept").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their shares of the words."""
+    release_materialized(spark)
     mixed = mix_sources(docs).filter(F.col("taken") > 0)
     times = F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
     return mixed.withColumn("_time", F.explode(times)).select(*docs.columns)
@@ -46,6 +52,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
+    release_materialized(spark)
     return encode_pieces(docs.select("doc_id", "source", "text"), read_model()).select(
         "doc_id", "source", "token_ids", "restored"
     )
@@ -64,5 +71,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over ``documents``, each written before the next one reads it."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = materialized(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        path = new_run_dir(spark, f"corpus-{name.replace(' ', '-')}")
+        stage(spark, docs, tables_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return STAGES[-1][1](spark, docs, tables_dir)
