@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from small_service import small_tables
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -28,3 +30,8 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
+
+
+@pytest.fixture(scope="session")
+def tables(spark):
+    return small_tables(spark)

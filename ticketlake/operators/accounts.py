@@ -42,7 +42,8 @@ def create_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResu
 
     Rejected on a form error, a non-admin creator, an e-mail already held
     exactly, or an earlier accepted request for the same e-mail.
-    Registration always gives the requester role.
+    Registration always gives the requester role.  Each new account is owed a
+    welcome message, which carries no password.
     """
     src = user_commands if user_commands is not None else t.require_user_commands()
     c = distinct_commands(src, "register", "create_user").join(_actor_roles(t), "actor_id", "left")
@@ -84,7 +85,15 @@ def create_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResu
         F.when(is_applied, F.col("_role")).alias("role"),
     )
     users_rows = new.select("id", "email", "password_hash", "name", "role", "created_at")
-    return WriteResult(outcomes=out, owed={"users": lambda: users_rows})
+    welcomes = new.select(
+        "cmd_id",
+        F.lit("welcome").alias("kind"),
+        F.col("id").alias("recipient_id"),
+        F.col("email").alias("recipient_email"),
+        F.lit(None).cast("long").alias("ticket_id"),
+        F.lit("Welcome to the help desk").alias("subject"),
+    )
+    return WriteResult(outcomes=out, owed={"users": lambda: users_rows, "notifications": lambda: welcomes})
 
 
 def update_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResult:
@@ -170,7 +179,7 @@ def delete_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResu
     deleted = c.filter(applied).select("user_id")
 
     def users_after() -> DataFrame:
-        return t.users.join(deleted.withColumnRenamed("user_id", "id"), "id", "left_anti")
+        return t.users.join(deleted.withColumnRenamed("user_id", "id"), "id", "left_anti").select(*t.users.columns)
 
     def tickets_after() -> DataFrame:
         gone = deleted.select(F.col("user_id").alias("assigned_to"), F.lit(True).alias("_gone"))
@@ -180,4 +189,4 @@ def delete_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResu
             .select(*t.tickets.columns)
         )
 
-    return WriteResult(outcomes=out, owed={"users": users_after, "tickets": tickets_after})
+    return WriteResult(outcomes=out, owed={"users": users_after, "tickets": tickets_after}, whole=frozenset({"users", "tickets"}))

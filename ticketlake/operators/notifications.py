@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.accounts import create_users
-from ticketlake.operators.assignment import create_tickets
 from ticketlake.operators.common import distinct_commands
 from ticketlake.operators.ordered import apply_commands
 from ticketlake.operators.validation import internal_flag
@@ -30,16 +29,18 @@ def _msg(kind: str, recipient: Column, subject: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), recipient.alias("recipient_id"), subject.alias("subject"))
 
 
-def notification_outbox(t: Tables) -> DataFrame:
-    """Every e-mail owed by the applied commands of the batch."""
-    cmds = distinct_commands(t.require_commands()).select("cmd_id", "channel", "is_internal")
-    folded = apply_commands(t).outcomes.filter(F.col("outcome") == APPLIED).join(cmds, "cmd_id", "left")
-    owners = t.tickets.select(F.col("id").alias("ticket_id"), F.col("user_id").alias("_owner"), "title")
-    f = folded.join(owners, "ticket_id", "left")
+def ticket_messages(t: Tables, applied: DataFrame) -> DataFrame:
+    """E-mails owed by applied ticket commands, given with the state each left its ticket in."""
+    owners = t.tickets.select(F.col("id").alias("ticket_id"), F.col("user_id").alias("_owner"))
+    f = applied.join(owners, "ticket_id", "left")
     ref = F.concat(F.lit("#"), F.col("ticket_id").cast("string"))
     public_agent_comment = (F.col("channel") == "agent") & (internal_flag(F.col("is_internal"), F.col("channel")) == 0)
     msgs = F.array_compact(
         F.array(
+            F.when(
+                F.col("action") == "create",
+                _msg("ticket_created", F.col("actor_id"), F.concat(F.lit("Ticket opened: "), ref)),
+            ),
             F.when(
                 F.col("action").isin("assign", "auto_assign") & F.col("assigned_to").isNotNull(),
                 _msg("ticket_assigned_agent", F.col("assigned_to"), F.concat(F.lit("Ticket assigned to you: "), ref)),
@@ -66,29 +67,13 @@ def notification_outbox(t: Tables) -> DataFrame:
             ),
         )
     )
-    ticket_msgs = f.select("cmd_id", "ticket_id", F.explode(msgs).alias("m")).select(
-        "cmd_id", "ticket_id", "m.kind", "m.recipient_id", "m.subject"
-    )
-    created = create_tickets(t).outcomes.filter(F.col("outcome") == APPLIED)
-    creators = distinct_commands(t.require_commands(), "create").select("cmd_id", "actor_id")
-    created_msgs = created.join(creators, "cmd_id", "inner").select(
-        "cmd_id",
-        "ticket_id",
-        F.lit("ticket_created").alias("kind"),
-        F.col("actor_id").alias("recipient_id"),
-        F.concat(F.lit("Ticket opened: #"), F.col("ticket_id").cast("string")).alias("subject"),
-    )
-    new_users = create_users(t).outcomes.filter(F.col("outcome") == APPLIED)
-    welcomed = new_users.select(
-        "cmd_id",
-        F.lit(None).cast("long").alias("ticket_id"),
-        F.lit("welcome").alias("kind"),
-        F.col("user_id").alias("recipient_id"),
-        F.lit("Welcome to the help desk").alias("subject"),
-    )
-    all_msgs = ticket_msgs.unionByName(created_msgs).unionByName(welcomed)
+    owed = f.select("cmd_id", "ticket_id", F.explode(msgs).alias("m")).select("cmd_id", "ticket_id", "m.*")
     emails = t.users.select(F.col("id").alias("recipient_id"), F.col("email").alias("recipient_email"))
-    new_emails = new_users.select(
-        F.col("user_id").alias("recipient_id"), F.col("email").alias("recipient_email")
-    )
-    return all_msgs.join(emails.unionByName(new_emails), "recipient_id", "left").select(*OUTBOX_COLUMNS)
+    return owed.join(emails, "recipient_id", "left").select(*OUTBOX_COLUMNS)
+
+
+def notification_outbox(t: Tables) -> DataFrame:
+    """Every e-mail owed by the applied commands of both logs."""
+    asked = distinct_commands(t.require_commands()).select("cmd_id", "actor_id", "channel", "is_internal")
+    applied = apply_commands(t).outcomes.filter(F.col("outcome") == APPLIED).join(asked, "cmd_id")
+    return ticket_messages(t, applied).unionByName(create_users(t).rows("notifications"))

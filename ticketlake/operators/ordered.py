@@ -26,7 +26,8 @@ from ticketlake.sources.tables import Tables
 
 _OUT_SCHEMA = (
     "cmd_id long, ticket_id long, action string, outcome string, status string, priority string, "
-    "assigned_to long, updated_at timestamp_ntz, rated boolean, step int"
+    "assigned_to long, updated_at timestamp_ntz, rated boolean, step int, "
+    "old_status string, old_priority string, old_assigned_to long"
 )
 
 
@@ -37,6 +38,7 @@ def _ticket_folder(statuses, priorities, done, staff, admin):
 
     columns = [
         "cmd_id", "ticket_id", "action", "outcome", "status", "priority", "assigned_to", "updated_at", "rated", "step",
+        "old_status", "old_priority", "old_assigned_to",
     ]
 
     def fold(batches):
@@ -56,6 +58,7 @@ def _ticket_folder(statuses, priorities, done, staff, admin):
                     rated = bool(r.t_rated) if exists else False
                     step = 0
                 step += 1
+                before = st, pr, asg
                 actor = None if pd.isna(r.actor_id) else int(r.actor_id)
                 role = r.actor_role if isinstance(r.actor_role, str) else None
                 is_staff = role in staff
@@ -114,7 +117,7 @@ def _ticket_folder(statuses, priorities, done, staff, admin):
                         outcome, asg, upd = "applied", new, r.ts
                         if new is not None and st == "aperto":
                             st = "in_corso"
-                out.append((int(r.cmd_id), int(r.ticket_id), a, outcome, st, pr, asg, upd, rated, step))
+                out.append((int(r.cmd_id), int(r.ticket_id), a, outcome, st, pr, asg, upd, rated, step, *before))
             # As objects, ids next to missing ones keep all their digits.
             yield pd.DataFrame(out, columns=columns, dtype=object)
 
@@ -125,7 +128,8 @@ def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     """Fold a mixed command log per ticket in request order.
 
     Every command gets one outcome, also one that opens a ticket or names
-    none.  Outcomes carry the ticket's state after each command; ``rows("tickets")``
+    none.  Outcomes carry the ticket's state before (``old_*``) and after each
+    command; ``rows("tickets")``
     gives every ticket after the whole log.
     """
     src = commands if commands is not None else t.require_commands()
@@ -188,6 +192,9 @@ def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
         F.when(opened, F.col("ts")).alias("updated_at"),
         F.lit(False).alias("rated"),
         F.lit(1).alias("step"),
+        F.when(opened, F.lit("")).alias("old_status"),
+        F.lit(None).cast("string").alias("old_priority"),
+        F.lit(None).cast("long").alias("old_assigned_to"),
     )
     # A request that names no ticket changes nothing, but it gets its answer.
     nowhere = asked.filter(F.col("ticket_id").isNull()).select(
@@ -201,6 +208,9 @@ def apply_commands(t: Tables, commands: DataFrame | None = None) -> WriteResult:
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
         F.lit(False).alias("rated"),
         F.lit(1).alias("step"),
+        F.lit(None).cast("string").alias("old_status"),
+        F.lit(None).cast("string").alias("old_priority"),
+        F.lit(None).cast("long").alias("old_assigned_to"),
     )
     outcomes = folded.unionByName(new).unionByName(nowhere)
 

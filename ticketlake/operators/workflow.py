@@ -35,11 +35,13 @@ class WriteResult:
 
     Owed rows are built on request (``rows("status_history")``): numbering
     new ids runs a job, which a caller that only wants outcomes should not
-    pay for.
+    pay for.  They are appended, except to the tables named in ``whole``,
+    which they replace.
     """
 
     outcomes: DataFrame
     owed: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    whole: frozenset[str] = frozenset()
 
     def rows(self, table: str) -> DataFrame:
         return self.owed[table]()

@@ -4,14 +4,15 @@
 ``tickets.parquet``, ...).  Report jobs that depend on "today" take their
 reporting time from the session setting ``spark.ticketlake.as_of``
 (``YYYY-MM-DD HH:MM:SS``, UTC), defaulting to the snapshot time of the
-exported tables.
+exported tables.  Jobs that change tables store the changes as a new version
+under the session's output folder and return the outcome of each request.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.plans import reports
+from ticketlake.plans import batches, reports
 from ticketlake.operators import intake
 from ticketlake.operators import assignment, notifications, ordered
 from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
@@ -200,35 +201,43 @@ def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.add_comments(load_tables(spark, tables_dir)).outcomes
+    result = workflow.add_comments(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "add_comments"))
 
 
 def agent_set_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.agent_set_status(load_tables(spark, tables_dir)).outcomes
+    result = workflow.agent_set_status(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "agent_set_status"))
 
 
 def admin_set_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.admin_set_status(load_tables(spark, tables_dir)).outcomes
+    result = workflow.admin_set_status(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "admin_set_status"))
 
 
 def set_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.set_priority(load_tables(spark, tables_dir)).outcomes
+    result = workflow.set_priority(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "set_priority"))
 
 
 def close_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.close_tickets(load_tables(spark, tables_dir)).outcomes
+    result = workflow.close_tickets(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "close_tickets"))
 
 
 def reopen_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.reopen_tickets(load_tables(spark, tables_dir)).outcomes
+    result = workflow.reopen_tickets(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "reopen_tickets"))
 
 
 def assign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.assign_tickets(load_tables(spark, tables_dir)).outcomes
+    result = workflow.assign_tickets(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "assign_tickets"))
 
 
 def create_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accounts.create_users(load_tables(spark, tables_dir)).outcomes
+    result = accounts.create_users(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "create_users"))
 
 
 def update_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +245,8 @@ def update_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accounts.delete_users(load_tables(spark, tables_dir)).outcomes
+    result = accounts.delete_users(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "delete_users"))
 
 
 def analytics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,11 +294,13 @@ def stream_ticket_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assignment.create_tickets(load_tables(spark, tables_dir)).outcomes
+    result = assignment.create_tickets(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "create_tickets"))
 
 
 def auto_assign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assignment.auto_assign_tickets(load_tables(spark, tables_dir)).outcomes
+    result = assignment.auto_assign_tickets(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "auto_assign_tickets"))
 
 
 def apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,3 +309,7 @@ def apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notifications.notification_outbox(load_tables(spark, tables_dir))
+
+
+def process_command_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.process_command_batch(spark, load_tables(spark, tables_dir))

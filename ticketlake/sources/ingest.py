@@ -9,7 +9,7 @@ with the rule they break, and writes clean tables as a new version.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ticketlake.sources import schemas
 from ticketlake.sources.storage import new_run_dir
 from ticketlake.sources.tables import Tables
-from ticketlake.sources.versioned import write_version
+from ticketlake.sources.versioned import VersionWriter
 
 # References checked by the foreign-key rules: (table, column, parent table).
 FOREIGN_KEYS = (
@@ -132,60 +132,43 @@ SELECT DISTINCT table_name, id, rule FROM v
 """
 
 
-@dataclass(frozen=True)
-class CleanTables:
-    """Clean tables, quarantined rows with their rules, and per-table counts."""
+def _broken_rules(once: DataFrame, name: str, clean: dict[str, DataFrame]) -> DataFrame:
+    """``(id, rule)`` of rows that can't be kept, given the clean parent tables."""
+    rules = _null_rules(once, name)
+    found = [
+        (_missing_parent(once, column, clean[parent]), f"fk_{column}")
+        for table, column, parent in FOREIGN_KEYS
+        if table == name
+    ]
+    if name == "users":
+        found.append((_lower_id_holds(once, "email"), "email_repeated"))
+    if name == "ratings":
+        found.append((_lower_id_holds(once, "ticket_id"), "ticket_repeated"))
+    for ids, rule in found:
+        rules = rules.unionByName(ids.select("id", F.lit(rule).alias("rule")))
+    return rules.distinct()
 
-    tables: dict[str, DataFrame]
-    quarantine: DataFrame
-    counts: DataFrame
 
+def ingest_ticket_tables(spark: SparkSession, t: Tables, version_dir: str | None = None) -> DataFrame:
+    """Write clean tables as a new version; return the row counts of each.
 
-def clean_tables(t: Tables) -> CleanTables:
-    """Drop repeated copies, then quarantine rows breaking key rules.
-
-    Accounts settle first, then tickets (against the written accounts), then
-    the tables pointing at tickets and accounts.
+    Repeated copies are dropped.  Rows that break a key rule go whole to
+    ``quarantine_<table>``, once for each ``rule`` they break.  Accounts are
+    written first, then tickets, then the tables that refer to both, each
+    checked against its parents as written.
     """
-    once = {name: _table(t, name).dropDuplicates(["id"]) for name in schemas.CORE_TABLES}
-    bad: dict[str, DataFrame] = {}
-    written: dict[str, DataFrame] = {}
-
-    def settle(name: str, extra: list[tuple[DataFrame, str]]) -> None:
-        df = once[name]
-        parts = [_null_rules(df, name)] + [ids.select("id", F.lit(rule).alias("rule")) for ids, rule in extra]
-        rules = parts[0]
-        for p in parts[1:]:
-            rules = rules.unionByName(p)
-        rules = rules.distinct()
-        bad[name] = rules
-        written[name] = df.join(rules.select("id").distinct(), "id", "left_anti")
-
-    settle("users", [(_lower_id_holds(once["users"], "email"), "email_repeated")])
-    settle(
-        "tickets",
-        [(_missing_parent(once["tickets"], c, written["users"]), f"fk_{c}") for c in ("user_id", "assigned_to")],
-    )
-    for name in ("comments", "status_history", "ratings"):
-        extra = [
-            (_missing_parent(once[name], c, written[p]), f"fk_{c}")
-            for tbl, c, p in FOREIGN_KEYS
-            if tbl == name
-        ]
-        if name == "ratings":
-            extra.append((_lower_id_holds(once["ratings"], "ticket_id"), "ticket_repeated"))
-        settle(name, extra)
-
-    quarantine = None
-    count_rows = []
+    version = VersionWriter(spark, version_dir or new_run_dir(spark, "ingest"))
+    clean: dict[str, DataFrame] = {}
+    counts = []
     for name in schemas.CORE_TABLES:
-        q = bad[name].select(F.lit(name).alias("table_name"), "id", "rule")
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
         raw = _table(t, name)
-        count_rows.append(
+        once = raw.dropDuplicates(["id"])
+        bad = version.write(f"quarantine_{name}", once.join(_broken_rules(once, name, clean), "id"))
+        clean[name] = version.write(name, once.join(bad.select("id").distinct(), "id", "left_anti"), whole=True)
+        counts.append(
             raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count_distinct("id").alias("_ids"))
-            .crossJoin(F.broadcast(bad[name].agg(F.count_distinct("id").alias("rows_quarantined"))))
-            .crossJoin(F.broadcast(written[name].agg(F.count(F.lit(1)).alias("rows_written"))))
+            .crossJoin(F.broadcast(bad.agg(F.count_distinct("id").alias("rows_quarantined"))))
+            .crossJoin(F.broadcast(clean[name].agg(F.count(F.lit(1)).alias("rows_written"))))
             .select(
                 F.lit(name).alias("table_name"),
                 "rows_read",
@@ -194,43 +177,5 @@ def clean_tables(t: Tables) -> CleanTables:
                 "rows_written",
             )
         )
-    counts = count_rows[0]
-    for c in count_rows[1:]:
-        counts = counts.unionByName(c)
-    return CleanTables(tables=written, quarantine=quarantine, counts=counts)
-
-
-def ingest_ticket_tables(spark: SparkSession, t: Tables, version_dir: str | None = None) -> DataFrame:
-    """Write the clean tables and the quarantine as a new version; return
-    per-table counts read back from what was written."""
-    clean = clean_tables(t)
-    target = version_dir or new_run_dir(spark, "ingest")
-    tables = dict(clean.tables)
-    tables["quarantine"] = clean.quarantine
-    write_version(spark, target, tables)
-    written = {
-        name: spark.read.parquet(f"{target}/{name}.parquet").agg(F.count(F.lit(1)).alias("rows_written"))
-        for name in schemas.CORE_TABLES
-    }
-    quarantined = spark.read.parquet(f"{target}/quarantine.parquet").groupBy("table_name").agg(
-        F.count_distinct("id").alias("rows_quarantined")
-    )
-    rows = []
-    for name in schemas.CORE_TABLES:
-        raw = _table(t, name)
-        rows.append(
-            raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count_distinct("id").alias("_ids"))
-            .crossJoin(F.broadcast(written[name]))
-            .select(F.lit(name).alias("table_name"), "rows_read", (F.col("rows_read") - F.col("_ids")).alias("rows_repeated"), "rows_written")
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    out = out.join(F.broadcast(quarantined), "table_name", "left")
-    return out.select(
-        "table_name",
-        "rows_read",
-        "rows_repeated",
-        F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined"),
-        "rows_written",
-    )
+    version.finish()
+    return reduce(DataFrame.unionByName, counts)
