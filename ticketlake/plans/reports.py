@@ -9,6 +9,7 @@ to one row per ticket before joining, so no join fans out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -22,10 +23,16 @@ from ticketlake.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Report:
-    """A headline DataFrame and the named lists returned with it."""
+    """A headline DataFrame and the named lists shown with it.
+
+    A list is built when it is asked for, as some start a job to number their rows.
+    """
 
     main: DataFrame
-    extras: dict[str, DataFrame] = field(default_factory=dict)
+    lists: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+
+    def rows(self, name: str) -> DataFrame:
+        return self.lists[name]()
 
 
 def _one_row_join(*parts: DataFrame) -> DataFrame:
@@ -53,15 +60,15 @@ def analytics_summary(t: Tables) -> Report:
         S.round1_of_ratio("_s", "_n").alias("avg_rating"),
         S.stars(mean).alias("stars"),
     )
-    extras = {
-        "category_distribution": metrics.category_distribution(t),
-        "status_distribution": metrics.status_distribution(t),
-        "priority_distribution": metrics.priority_distribution(t),
-        "agent_workload": metrics.agent_workload(t),
-        "agent_performance": metrics.agent_performance(t),
-        "category_resolution_rate": metrics.category_resolution_rate(t),
+    lists = {
+        "category_distribution": lambda: metrics.category_distribution(t),
+        "status_distribution": lambda: metrics.status_distribution(t),
+        "priority_distribution": lambda: metrics.priority_distribution(t),
+        "agent_workload": lambda: metrics.agent_workload(t),
+        "agent_performance": lambda: metrics.agent_performance(t),
+        "category_resolution_rate": lambda: metrics.category_resolution_rate(t),
     }
-    return Report(main, extras)
+    return Report(main, lists)
 
 
 ANALYTICS_SUMMARY_SQL = """
@@ -100,12 +107,12 @@ def admin_dashboard(t: Tables) -> Report:
         F.count(F.lit(1)).alias("unassigned")
     )
     main = _one_row_join(totals, roles, unassigned)
-    extras = {
-        "unassigned_backlog": queues.unassigned_backlog(t),
-        "agent_active_load": metrics.agent_active_load(t),
-        "recent_tickets": queues.recent_tickets(t),
+    lists = {
+        "unassigned_backlog": lambda: queues.unassigned_backlog(t),
+        "agent_active_load": lambda: metrics.agent_active_load(t),
+        "recent_tickets": lambda: queues.recent_tickets(t),
     }
-    return Report(main, extras)
+    return Report(main, lists)
 
 
 ADMIN_DASHBOARD_SQL = """
@@ -135,7 +142,7 @@ def agent_dashboard(t: Tables, as_of: str) -> Report:
         .withColumn("stars", S.stars("avg_rating"))
         .select("agent_id", "aperto", "in_corso", "risolto", "chiuso", "resolved_in_month", "avg_rating", "stars")
     )
-    return Report(main, {"agent_active_queue": queues.agent_active_queue(t)})
+    return Report(main, {"agent_active_queue": lambda: queues.agent_active_queue(t)})
 
 
 AGENT_DASHBOARD_SQL = """

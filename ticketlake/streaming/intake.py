@@ -5,7 +5,8 @@ of every cmd_id it sees and appends only the cmd_ids not yet in the command
 table (an anti join on cmd_id against what is written).  The append is
 written to the batch's own folder and replaced if the batch is retried, and
 the anti join skips folders of the same batch, so a restart after a stop
-neither loses nor repeats a command.
+neither loses nor repeats a command.  How often each command arrived is kept
+per batch as well and added up on reading.
 """
 
 from __future__ import annotations
@@ -24,12 +25,27 @@ _TABLE_SCHEMA = (
 )
 
 
+_DELIVERY_SCHEMA = "cmd_id long, deliveries long, batch long"
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches so far; none before the first batch made the folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_command_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The command table written by the intake stream (empty if none yet)."""
-    try:
-        return spark.read.schema(_TABLE_SCHEMA).parquet(f"{table_dir}/batches")
-    except Exception:  # the folder does not exist before the first batch
-        return spark.createDataFrame([], _TABLE_SCHEMA)
+    """The command table written by the intake stream (empty if none yet).
+
+    ``deliveries`` counts those of all batches, also later ones.
+    """
+    commands = _read_batches(spark, f"{table_dir}/batches", _TABLE_SCHEMA)
+    counts = _read_batches(spark, f"{table_dir}/deliveries", _DELIVERY_SCHEMA).groupBy("cmd_id").agg(
+        F.sum("deliveries").alias("deliveries")
+    )
+    return commands.drop("deliveries").join(counts, "cmd_id").select(*commands.columns)
 
 
 def start_command_intake(
@@ -46,7 +62,8 @@ def start_command_intake(
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch)
-        known = read_command_table(spark, table_dir).filter(F.col("batch") != batch_id).select("cmd_id")
+        firsts.select("cmd_id", "deliveries").write.mode("overwrite").parquet(f"{table_dir}/deliveries/batch={batch_id}")
+        known = _read_batches(spark, f"{table_dir}/batches", _TABLE_SCHEMA).filter(F.col("batch") != batch_id).select("cmd_id")
         fresh = firsts.join(known, "cmd_id", "left_anti").select(*INTAKE_COLUMNS)
         fresh.write.mode("overwrite").parquet(f"{table_dir}/batches/batch={batch_id}")
 
