@@ -63,6 +63,14 @@ def test_near_duplicates(spark):
     assert mark_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    # Any two texts are a little less than similar; only 2 i and 2 i + 1 are near duplicates.
+    passage = words(5, 600)
+    texts = [" ".join([*passage, *words(1000 + i // 2, 30), *words(2000 + i, 42)]) for i in range(160)]
+    found = mark_near_duplicates(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: (r.group_id, r.group_rows) for r in found} == {i: (i - i % 2, 2) for i in range(160)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

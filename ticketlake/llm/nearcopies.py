@@ -7,10 +7,12 @@ probability equal to their weighted Jaccard similarity.  Texts that agree on
 all samples of a band become candidates, and the similarity of candidates is
 then computed from their whole texts.
 
-A bucket of candidates is not compared pair by pair.  Leaders are chosen in
-it, one after the other, until every text resembles a leader; only pairs with
-a leader go on.  Buckets of any size are worked off in pieces, whose leaders
-meet again in the next pass.
+Texts with the same shingles are folded into one first.  A bucket of
+candidates is then compared in two steps.  Leaders are chosen in it, one after
+the other, until every text resembles a leader, and pairs with a leader are
+compared.  Buckets of any size are worked off in pieces, whose leaders meet
+again in the next pass.  The links confirmed so far join most near duplicates;
+the second step compares all pairs of a bucket that they do not join.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import LOWER, text_blocks, word_spans
+from ticketlake.llm.arrays import LOWER, text_blocks, whole_runs, word_spans
 from ticketlake.llm.components import connected_components
 from ticketlake.llm.frames import materialized, packed, shuffle_partitions, unpacked
 
@@ -40,6 +42,8 @@ MAYBE, SURELY = 0.55, 0.8
 PLACE_BITS = 16
 #: Rows of a bucket that are worked off at a time in the first pass.
 PIECE_ROWS = 2048
+#: Rows of a block when all pairs of a bucket are compared.
+BLOCK = 512
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -158,7 +162,10 @@ def weighted_samples(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, d
 
 
 def _sketches(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``(key, samples, bands)`` of every text that has a word."""
+    """``(key, samples, content, bands)`` of every text that has a word.
+
+    ``content`` is a hash of all shingles and their counts.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +175,10 @@ def _sketches(texts: DataFrame, weights: np.ndarray) -> DataFrame:
                 doc, shingle, count = _shingles(data, at)
                 samples = weighted_samples(doc, shingle, count * shared.value[_place(shingle)], len(at) - 1)
                 some = np.flatnonzero(samples[:, 0])
+                mixed = (shingle + np.uint64(1)) * _ODD
+                mixed = (mixed ^ (mixed >> np.uint64(29))) * (2 * count.astype(np.uint64) + np.uint64(1)) * _BACK
+                mixed ^= mixed >> np.uint64(32)
+                content = np.add.reduceat(mixed, np.searchsorted(doc, some)) if len(some) else mixed
                 parts = samples[some].reshape(len(some), BANDS, BAND_SAMPLES).astype(np.uint64)
                 bands = np.zeros((len(some), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for i in range(BAND_SAMPLES):
@@ -178,11 +189,12 @@ def _sketches(texts: DataFrame, weights: np.ndarray) -> DataFrame:
                 )
                 raw = [s.tobytes() for s in samples[some]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[done + some]), pa.array(raw, pa.binary()), lists], ["key", "samples", "bands"]
+                    [pa.array(keys[done + some]), pa.array(raw, pa.binary()), pa.array(content.view(np.int64)), lists],
+                    ["key", "samples", "content", "bands"],
                 )
                 done += len(at) - 1
 
-    return texts.mapInArrow(sketch, "key long, samples binary, bands array<long>")
+    return texts.mapInArrow(sketch, "key long, samples binary, content long, bands array<long>")
 
 
 def _lead(samples: np.ndarray) -> tuple[list[int], list[tuple[int, np.ndarray]]]:
@@ -249,11 +261,16 @@ def _bucket_pass(rows: DataFrame, piece_rows: int) -> DataFrame:
     return ordered.mapInArrow(work, "a long, b long, bucket long, piece long")
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that are worth comparing."""
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """``(key, bucket)`` of the buckets that more than one text falls into."""
     banded = sketches.select("key", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    rows = banded.join(shared, "bucket").join(sketches.select("key", "samples"), "key")
+    return banded.join(shared, "bucket").select("key", "bucket")
+
+
+def _leader_pairs(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of texts and the leaders they may resemble."""
+    rows = buckets.join(sketches.select("key", "samples"), "key")
     # By range first, so that a bucket of any size is spread over many tasks.
     tasks = shuffle_partitions(sketches)
     rows, size, found = rows.repartitionByRange(tasks, "bucket", "key"), PIECE_ROWS, None
@@ -272,6 +289,67 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
 
 
+def _unjoined_pairs(buckets: DataFrame, sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of a bucket that may be similar and lie in different groups.
+
+    Rows of a bucket are dealt into blocks, and blocks are compared with each
+    other.  A group that fills blocks has its own, which need not meet.
+    """
+    grouped = buckets.join(groups.withColumnRenamed("id", "key"), "key", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "key"))
+    parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    large = F.col("n") >= BLOCK
+    mixed = parts.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum(F.when(~large, F.col("n"))), F.lit(0)).alias("rest")
+    )
+    # The blocks of a part: its own if it is large, else those that small parts share.
+    dealt = parts.join(mixed.filter("groups > 1"), "bucket").select(
+        "bucket",
+        "component",
+        F.when(large, F.col("component")).alias("owner"),
+        F.ceil(F.when(large, F.col("n")).otherwise(F.col("rest")) / BLOCK).cast("int").alias("blocks"),
+    )
+    block = F.struct(F.coalesce("owner", F.lit(-1)).alias("owner"), F.pmod(F.xxhash64("key"), F.col("blocks")).alias("part"))
+    rows = grouped.join(dealt, ["bucket", "component"]).select("key", "bucket", "component", block.alias("block"))
+    rows = materialized(rows, "near-copies-blocks")
+    blocks = rows.select("bucket", "block").distinct()
+    meetings = (
+        blocks.join(blocks.select("bucket", F.col("block").alias("other")), "bucket")
+        .filter("block.owner = -1 or block.owner != other.owner")
+        .select(
+            "bucket",
+            "block",
+            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+            (F.col("block") <= F.col("other")).alias("first"),
+            (F.col("block") >= F.col("other")).alias("second"),
+        )
+    )
+    met = rows.join(meetings, ["bucket", "block"]).join(sketches.select("key", "samples"), "key")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches, "meeting", 4 * BLOCK):
+            meeting, keys, group = (np.asarray(rows[c]) for c in ("meeting", "key", "component"))
+            first, second = np.asarray(rows["first"]), np.asarray(rows["second"])
+            samples = np.frombuffer(b"".join(rows["samples"].to_pylist()), np.uint32).reshape(-1, SAMPLES)
+            edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
+            a, b = [], []
+            for start, end in zip(edges, edges[1:]):
+                x, y = start + np.flatnonzero(first[start:end]), start + np.flatnonzero(second[start:end])
+                equal = np.zeros((len(x), len(y)), np.uint8)
+                for k in range(SAMPLES):
+                    equal += samples[x, k][:, None] == samples[y, k]
+                i, j = np.nonzero((equal >= MAYBE * SAMPLES) & (group[x][:, None] != group[y]))
+                a.append(keys[x[i]])
+                b.append(keys[y[j]])
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    ordered = met.select("meeting", "key", "component", "first", "second", "samples")
+    ordered = ordered.repartition(shuffle_partitions(sketches), "meeting").sortWithinPartitions("meeting")
+    found = ordered.mapInArrow(compare, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Similarity of the texts of two columns, row by row; 0 if one has no words."""
     both = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())])
@@ -317,6 +395,22 @@ def _links(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _near_groups(texts: DataFrame) -> DataFrame:
+    """``(id, component)`` of every row of ``texts(key, text)`` that has a near duplicate."""
+    weights = shingle_weights(texts.select("text"))
+    sketches = materialized(_sketches(texts, weights), "near-copies-sketches")
+    same = sketches.groupBy("content", "samples").agg(F.min("key").alias("b"))
+    same = materialized(sketches.join(same, ["content", "samples"]).select(F.col("key").alias("a"), "b"), "near-copies-same")
+    sketches = sketches.join(same.filter("a = b").select(F.col("a").alias("key")), "key", "left_semi")
+    buckets = materialized(_buckets(sketches), "near-copies-buckets")
+    compared = materialized(_leader_pairs(buckets, sketches), "near-copies-pairs")
+    links = materialized(_links(compared, texts, weights), "near-copies-links")
+    pairs = _unjoined_pairs(buckets, sketches, connected_components(links))
+    pairs = materialized(pairs.join(compared, ["a", "b"], "left_anti"), "near-copies-pairs")
+    links = links.unionByName(_links(pairs, texts, weights))
+    return connected_components(links.unionByName(same.filter("a != b")))
+
+
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     """All rows of ``docs`` plus ``group_id``, ``group_rows`` and ``kept``.
 
@@ -327,10 +421,7 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = materialized(packed(docs).withColumn("key", F.monotonically_increasing_id()), "near-copies-rows")
     texts = rows.select("key", F.col("row.text").alias("text"))
-    weights = shingle_weights(texts.select("text"))
-    sketches = materialized(_sketches(texts, weights), "near-copies-sketches")
-    links = _links(_candidates(sketches), texts, weights)
-    groups = connected_components(links).withColumnRenamed("id", "key")
+    groups = _near_groups(texts).withColumnRenamed("id", "key")
     ids = groups.join(rows.select("key", F.col("row.doc_id").alias("doc_id")), "key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     heads = ids.groupBy("component").agg(first.alias("head"), F.count(F.lit(1)).alias("group_rows"))
