@@ -98,6 +98,15 @@ def test_embedding_links(spark):
     assert all((r.n_links, r.component_id, r.kept) == (0, i, True) for i, r in found.items() if i >= 1000)
 
 
+def test_links_between_groups_of_copies(spark):
+    # Two groups, each of 200 equal vectors, at a cosine of 0.95.
+    one, other = np.linalg.qr(np.random.default_rng(8).normal(size=(32, 2)))[0].T
+    near = 0.95 * one + (1 - 0.95**2) ** 0.5 * other
+    rows = [(i, (one if i < 200 else near).tolist(), 1) for i in range(400)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 399, 0) for i in range(400)}
+
+
 @pytest.mark.parametrize("schema", ["vec_id long, embedding array<float>, label int"])
 def test_no_embeddings(spark, schema):
     assert link_vectors(spark.createDataFrame([], schema)).count() == 0

@@ -2,10 +2,12 @@
 
 A first neighbour graph comes from random hyperplanes: vectors on the same
 side of all planes lie close together, and each is compared with the vectors
-of its block.  The graph is then refined: neighbours of neighbours that no
-link connects yet are compared, until a round finds no new link.  A sample of
-vectors, compared with all others, audits how many links are known; while too
-few are, more planes are drawn.
+of its block.  Vectors that links connect within a block stay connected,
+however full their lists are, and such a group also keeps its best neighbours
+outside.  The graph is then refined: neighbours of neighbours that no link
+connects yet are compared, until a round finds no new link.  A sample of
+vectors, compared with all others, audits how many links are known; as long as
+too few are, more planes are drawn.
 
 A neighbour list has room for a few entries.  Where a list is full of links
 there may be more, so it is enlarged to everything that the links connect,
@@ -15,6 +17,7 @@ and that is compared block by block to count each vector's links exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,8 @@ LINKED, NEAR = 0.93, 0.7
 NEIGHBOURS = 8
 #: Vectors of a block.
 BLOCK = 512
-#: Sets of planes drawn at a time, and how often at most.
-FORESTS, DRAWS = 6, 5
+#: Sets of planes drawn at a time.
+FORESTS = 6
 #: Vectors of the audit, and the share of their links that must be known.
 AUDITED, RECALL = 200, 0.99
 
@@ -59,6 +62,30 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     return vectors.filter(sound).select("id", kind.alias("kind"), "embedding")
 
 
+def _group_edges(cosine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect all linked vectors of a block, and those to the best neighbours of each full group."""
+    linked, unseen = cosine >= LINKED, np.ones(len(cosine), dtype=bool)
+    a, b = [], []
+    for root in np.flatnonzero(linked.any(axis=1)):
+        if not unseen[root]:
+            continue
+        unseen[root], group = False, [root]
+        for member in group:
+            new = np.flatnonzero(linked[member] & unseen)
+            unseen[new] = False
+            group += new.tolist()
+            a += [member] * len(new)
+            b += new.tolist()
+        if len(group) > NEIGHBOURS:
+            # The lists of such a group may hold nothing but its own members.
+            outside = cosine[group]
+            outside[:, group] = -1
+            nearest = np.argsort(-outside.max(axis=0))[:NEIGHBOURS]
+            a += np.array(group)[outside[:, nearest].argmax(axis=0)].tolist()
+            b += nearest.tolist()
+    return np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+
+
 def _first_neighbours(vectors: DataFrame, planes: int, seed: int) -> DataFrame:
     """Neighbours ``(a, b, cosine)`` within blocks of vectors on the same side of random planes."""
 
@@ -93,13 +120,16 @@ def _first_neighbours(vectors: DataFrame, planes: int, seed: int) -> DataFrame:
                     best = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
                     value = np.take_along_axis(cosine, best, axis=1)
                     a, b = np.nonzero(value >= NEAR)
+                    more_a, more_b = _group_edges(cosine)
+                    a, b = np.concatenate([a, more_a]), np.concatenate([best[a, b], more_b])
+                    a, b = a[cosine[a, b] >= NEAR], b[cosine[a, b] >= NEAR]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[a]), pa.array(ids[best[a, b]]), pa.array(value[a, b])], ["a", "b", "cosine"]
+                        [pa.array(ids[a]), pa.array(ids[b]), pa.array(cosine[a, b])], ["a", "b", "cosine"]
                     )
 
     drawn = vectors.mapInArrow(sides, "id long, kind string, embedding array<float>, forest int, side long")
     order = ["forest", "kind", "side", "turn"]
-    spread = drawn.withColumn("turn", F.xxhash64("id")).repartitionByRange(shuffle_partitions(vectors), *order)
+    spread = drawn.withColumn("turn", F.xxhash64("id", F.lit(seed))).repartitionByRange(shuffle_partitions(vectors), *order)
     spread = spread.sortWithinPartitions(*order).drop("turn")
     return spread.mapInArrow(compare, "a long, b long, cosine double")
 
@@ -231,7 +261,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     usable = materialized(_comparable(rows), "neighbours-vectors")
     planes = max(1, int(usable.count() // BLOCK).bit_length())
     edges = None
-    for draw in range(DRAWS):
+    for draw in count():
         fresh = _first_neighbours(usable, planes, draw)
         edges = materialized(_both_ways(fresh if edges is None else edges.unionByName(fresh)), "neighbours-graph")
         edges, parts = _refined(edges, usable)
