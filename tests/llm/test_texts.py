@@ -90,6 +90,46 @@ def test_licences(spark):
     assert rows[3].licence_sentences == ["mit-keep-notice"]
 
 
+def test_licence_texts_as_they_are_usually_set(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    bsd_2 = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice, this
+ *    list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+"""
+    bsd_3 = bsd_2 + """ * 3. Neither the name of the copyright holder nor the names of its contributors
+ *    may be used to endorse or promote products derived from this software without
+ *    specific prior written permission.
+"""
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."
+    cases = [
+        (mit, ["MIT"]), (bsd_2, ["BSD-2-Clause"]), (bsd_3, ["BSD-3-Clause"]), (bsd_3 + bsd_2, ["BSD-3-Clause", "BSD-2-Clause"]),
+        (gnu.format(""), ["GPL-3.0"]), (gnu.format("Lesser "), ["LGPL-3.0"]), (gnu.format("Affero "), ["AGPL-3.0"]),
+        (isc, ["ISC"]), (mpl, ["MPL-2.0"]), ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This project is not licensed under the MIT License.", []),
+    ]
+    rows = find_licences(docs(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [r.licences for r in rows[: len(cases)]] == [licences for _, licences in cases]
+
+
 def test_mixing(spark):
     rows = [(i, " ".join(["w"] * (i % 7 + 1)), "abcd"[min(i % 5, 3)], "x") for i in range(2000)]
     rows += [(9000, None, None, None), (9001, "null source", None, None), (9002, "", "a", None)]
