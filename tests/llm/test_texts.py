@@ -159,3 +159,15 @@ def test_page_text(spark):
         parts = " ".join(f"Story {i} part {j} & more text" for j in range(i % 3 + 1))
         assert found[i].text == f"Title {i} {parts}" and found[i].n_chars == len(found[i].text)
     assert [found[i].text for i in (20, 21, 22, 23)] == ["", "", "plain words", "odd"]
+
+
+def test_page_text_beside_the_largest_section(spark):
+    def page(i):
+        return (
+            f"<body><div><ul><li>Home<li>About</ul></div><div class=post><h1>Title {i}</h1><div class=lead>Lead {i}</div>"
+            f"<div class=entry>{f'Entry {i} ' * 20}</div></div><div>All rights reserved</div></body>"
+        )
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(6)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i} Lead {i}" + f" Entry {i}" * 20 for i in range(6)}

@@ -9,8 +9,9 @@ optional, neighbours of the same kind become a repeated group, and differing
 text becomes a slot.  Wrappers of parts of a host align in the same way, so
 every page takes part, wherever it is stored.
 
-The main text then lies in the innermost section that holds most of what
-differs between pages.
+The main text then lies around the innermost section that holds most of what
+differs between pages.  What differs beside that section belongs to it as well,
+unless an article or main element says where the main text ends.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +118,13 @@ def parse_page(page: str) -> Element:
 
 # A wrapper is a dictionary, so that it travels as JSON: "name", "optional",
 # "repeated", "text" (constant text, or null for a slot), "size" (characters
-# of its own text over all pages) and "parts" (the wrappers inside, in order).
+# of its own text over all pages), "whole" (hash of all text inside, or null if
+# it differs), "seen" (elements it stands for) and "parts" (the wrappers inside,
+# in order).
+
+
+def _digest(parts: list[str]) -> str:
+    return blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
 def wrapper_of(element: Element) -> dict:
@@ -129,13 +137,15 @@ def wrapper_of(element: Element) -> dict:
         elif part.tag in INLINE_TAGS or part.tag in VOID_TAGS:
             text += " ".join(_text_of(part).split())
         elif parts and parts[-1]["name"] == part.name:
-            parts[-1] = align(parts[-1], wrapper_of(part)) | {"repeated": True}
+            new = wrapper_of(part)
+            whole = _digest([parts[-1]["whole"], new["whole"]])
+            parts[-1] = align(parts[-1], new) | {"repeated": True, "whole": whole, "seen": 1}
         else:
             parts.append(wrapper_of(part))
     short = text if len(text) <= 80 else f"{text[:60]}{len(text)}{text[-16:]}"
     return {
         "name": element.name, "aside": element.aside, "optional": False, "repeated": False,
-        "text": short, "size": len(text), "parts": parts,
+        "text": short, "size": len(text), "whole": _digest([text, *(p["whole"] for p in parts)]), "seen": 1, "parts": parts,
     }
 
 
@@ -157,7 +167,8 @@ def align(one: dict, other: dict) -> dict:
         else:
             part, j = b[j] | {"optional": True}, j + 1
         if parts and parts[-1]["name"] == part["name"]:
-            parts[-1] = align(parts[-1], part) | {"repeated": True}
+            seen = max(parts[-1]["seen"], part["seen"])
+            parts[-1] = align(parts[-1], part) | {"repeated": True, "whole": None, "seen": seen}
         else:
             parts.append(part)
     return {
@@ -167,38 +178,47 @@ def align(one: dict, other: dict) -> dict:
         "repeated": one["repeated"] or other["repeated"],
         "text": one["text"] if one["text"] == other["text"] else None,
         "size": one["size"] + other["size"],
+        "whole": one["whole"] if one["whole"] == other["whole"] else None,
+        "seen": one["seen"] + other["seen"],
         "parts": parts,
     }
 
 
 def _mass(wrapper: dict, constant: bool) -> int:
-    """Characters in text slots, or in all text, outside asides."""
-    if wrapper["aside"]:
+    """Characters in text that differs, or in all text, outside asides; what one page alone has differs."""
+    if wrapper["aside"] or not (constant or wrapper["whole"] is None or wrapper["seen"] == 1):
         return 0
-    own = wrapper["size"] if constant or wrapper["text"] is None or wrapper["repeated"] else 0
+    own = wrapper["size"] if constant or wrapper["text"] is None or wrapper["repeated"] or wrapper["seen"] == 1 else 0
     return own + sum(_mass(p, constant) for p in wrapper["parts"])
 
 
-def main_section(wrapper: dict) -> list[str]:
-    """Names of the elements that lead from the page to its main text."""
+def main_section(wrapper: dict) -> list[dict]:
+    """Steps that lead from the page to its main text.
+
+    A step has the ``name`` of the next element, the names of those ``beside``
+    it that hold main text too, and whether the text between them (``own``) does.
+    """
     # Pages that are all alike have no slots; then all text counts.
-    constant = _mass(wrapper, False) == 0
-    path = []
+    constant = wrapper["seen"] == 1 or _mass(wrapper, False) == 0
+    way = []
     while wrapper["name"].partition(" ")[0] not in ("article", "main"):
         total = _mass(wrapper, constant)
+        names = [p["name"] for p in wrapper["parts"]]
         inner = [
             p
             for p in wrapper["parts"]
             if p["name"].partition(" ")[0] in SECTION_TAGS
             and not p["repeated"]
+            and names.count(p["name"]) == 1
             and total
             and _mass(p, constant) >= MOST * total
         ]
         if not inner:
-            break
+            return way
+        beside = [p["name"] for p in wrapper["parts"] if p is not inner[0] and _mass(p, constant)]
+        way.append({"name": inner[0]["name"], "beside": beside, "own": constant or wrapper["text"] is None})
         wrapper = inner[0]
-        path.append(wrapper["name"])
-    return path
+    return [step | {"beside": [], "own": False} for step in way]
 
 
 def _text_of(element: Element) -> str:
@@ -209,24 +229,38 @@ def _text_of(element: Element) -> str:
     return inside if element.tag in INLINE_TAGS else f" {inside} "
 
 
-def extract_text(page: str | None, path: list[str] | None) -> str:
-    """Main text of a page: that of the section at ``path``, or where the page alone suggests it."""
+def _text_along(section: Element, way: list[dict]) -> str | None:
+    """Text that the steps of ``way`` lead to; nothing if the section lacks one of them."""
+    if not way:
+        return _text_of(section)
+    step, inner, found = way[0], None, []
+    for part in section.parts:
+        if isinstance(part, str) or part.tag in INLINE_TAGS or part.tag in VOID_TAGS:
+            if step["own"]:
+                found.append(html.unescape(part) if isinstance(part, str) else _text_of(part))
+        elif inner is None and part.name == step["name"]:
+            inner = _text_along(part, way[1:])
+            if inner is None:
+                return None
+            found.append(inner)
+        elif part.name in step["beside"]:
+            found.append(_text_of(part))
+    return None if inner is None else f" {''.join(found)} "
+
+
+def extract_text(page: str | None, way: list[dict] | None) -> str:
+    """Main text of a page: that which ``way`` leads to, or where the page alone suggests it."""
     if not page:
         return ""
     root = parse_page(page)
-    for way in (path, None):
-        section = root
-        for name in main_section(wrapper_of(root)) if way is None else way:
-            section = next((p for p in section.parts if isinstance(p, Element) and p.name == name), None)
-            if section is None:
-                break
-        if section is not None:
-            return " ".join(_text_of(section).split())
-    return ""
+    text = None if way is None else _text_along(root, way)
+    if text is None:
+        text = _text_along(root, main_section(wrapper_of(root)))
+    return " ".join((text or "").split())
 
 
 def infer_sections(pages: DataFrame) -> DataFrame:
-    """``(host, path)`` from every page of ``pages(host, html)``."""
+    """``(host, way)`` from every page of ``pages(host, html)``; ``way`` is JSON."""
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, dict] = {}
@@ -257,14 +291,14 @@ def infer_sections(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [main_section(json.loads(w)) for w in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.list_(pa.string()))], ["host", "path"])
+            ways = [json.dumps(main_section(json.loads(w))) for w in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ways, pa.string())], ["host", "way"])
 
     # A host whose pages lie in very many tasks is merged in two steps.
     parts = pages.mapInArrow(infer, "host string, wrapper string").withColumn("part", F.spark_partition_id() % 64)
     parts = parts.groupBy("host", "part").applyInArrow(merge, "host string, wrapper string, part int")
     merged = parts.groupBy("host").applyInArrow(merge, "host string, wrapper string, part int")
-    return merged.select("host", "wrapper").mapInArrow(choose, "host string, path array<string>")
+    return merged.select("host", "wrapper").mapInArrow(choose, "host string, way string")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -276,13 +310,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("row.url", r"^[^:/?#]+://([^/?#]*)", 1), F.lit("")))
     rows = packed(pages).withColumn("host", host)
     sections = infer_sections(rows.select("host", F.col("row.html").alias("html")))
-    joined = rows.join(sections, "host", "left").select("row", "path")
+    joined = rows.join(sections, "host", "left").select("row", "way")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             html_of = batch.column(0).field("html").to_pylist()
-            texts = [extract_text(page, path) for page, path in zip(html_of, batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["row", "path", "text"])
+            ways = [way and json.loads(way) for way in batch.column(1).to_pylist()]
+            texts = [extract_text(page, way) for page, way in zip(html_of, ways)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["row", "way", "text"])
 
     found = joined.mapInArrow(extract, with_field(joined.schema, "text", StringType()))
     return unpacked(found, {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")})
