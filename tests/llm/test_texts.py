@@ -12,7 +12,7 @@ from ticketlake.llm.mixing import mix_sources
 from ticketlake.llm.pieces import PieceCodec, encode_pieces, read_model
 from ticketlake.llm.quality import fit_quality, score_quality
 from ticketlake.llm.toxicity import fit_toxicity, score_toxicity
-from ticketlake.llm.wrappers import extract_pages
+from ticketlake.llm.wrappers import extract_pages, extract_text
 
 SCHEMA = "doc_id long, text string, source string, size string"
 EN = "the of and to in is that for it was on are as with they be at one have this from or had by".split()
@@ -171,3 +171,18 @@ def test_page_text_beside_the_largest_section(spark):
     rows = [(i, f"http://a.example/{i}", page(i)) for i in range(6)]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Title {i} Lead {i}" + f" Entry {i}" * 20 for i in range(6)}
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><p>{}</p><div class=sidebar>Links</div></body>",
+        "<body><div class='content no-sidebar'><p>{}</p></div><div class=sidebar>Links</div></body>",
+        "<body><article class='post comment-open'><p>{}</p></article><div class=comments>Nice</div></body>",
+        "<body><div class='widget text'><p>{}</p></div><div class=sidebar>Links</div></body>",
+        "<div>" * 150 + "<script>var a;</script><nav><div>Menu</div>Home</nav><p>{}</p>" + "</div>" * 150,
+    ],
+)
+def test_page_text_within_elements_that_look_like_asides(page):
+    story = "A story of some length"
+    assert extract_text(page.format(story), None) == story

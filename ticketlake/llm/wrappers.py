@@ -41,6 +41,9 @@ ASIDE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that are no asides whatever their class says, and names that tell the state of a page, not what a part is.
+NEVER_ASIDE = frozenset("html body main article".split())
+STATE_NAME = re.compile(r"(?:has|no|with|without)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 #: Elements without content or end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup.
@@ -76,6 +79,13 @@ class Element:
     parts: list["Element | str"] = field(default_factory=list)
 
 
+def _is_aside(tag: str, names: str) -> bool:
+    if tag in ASIDE_TAGS or tag in NEVER_ASIDE:
+        return tag in ASIDE_TAGS
+    kinds = " ".join(n for n in names.split() if not STATE_NAME.fullmatch(n))
+    return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", kinds))
+
+
 def parse_page(page: str) -> Element:
     """Elements and texts of a page; broken nesting is mended the way browsers do."""
     root = Element("", "", False)
@@ -94,6 +104,8 @@ def parse_page(page: str) -> Element:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
+                    if depth >= DEEPEST and tag not in INLINE_TAGS:
+                        stack[-1].parts.append(" ")
                     break
             continue
         if tag not in INLINE_TAGS and tag not in VOID_TAGS:
@@ -105,10 +117,16 @@ def parse_page(page: str) -> Element:
                 if stack[depth].tag not in INLINE_TAGS:
                     break
         words = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower()
-        aside = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", words))
-        element = Element(tag, f"{tag} {words}".strip(), aside)
-        stack[-1].parts.append(element)
-        if tag not in VOID_TAGS and not found[3].endswith("/") and len(stack) < DEEPEST:
+        element = Element(tag, f"{tag} {words}".strip(), _is_aside(tag, words))
+        holder = stack[-1]
+        if len(stack) >= DEEPEST and tag not in VOID_TAGS and (holder.aside or not element.aside):
+            # Too deep for an element of its own: what it holds goes to the one around it.
+            element.aside, element.parts = holder.aside, holder.parts
+            if tag not in INLINE_TAGS:
+                holder.parts.append(" ")
+        else:
+            holder.parts.append(element)
+        if tag not in VOID_TAGS and not found[3].endswith("/"):
             stack.append(element)
             raw = tag if tag in RAW_TAGS else ""
     if at < len(page) and not raw:
@@ -128,10 +146,10 @@ def _digest(parts: list[str]) -> str:
 
 
 def wrapper_of(element: Element) -> dict:
-    """The wrapper that a single page gives; asides take part without their content."""
+    """The wrapper that a single page gives; elements that never hold main text take part without their content."""
     parts: list[dict] = []
     text = ""
-    for part in element.parts if not element.aside else ():
+    for part in element.parts if element.tag not in ASIDE_TAGS else ():
         if isinstance(part, str):
             text += " ".join(part.split())
         elif part.tag in INLINE_TAGS or part.tag in VOID_TAGS:
@@ -184,12 +202,29 @@ def align(one: dict, other: dict) -> dict:
     }
 
 
-def _mass(wrapper: dict, constant: bool) -> int:
-    """Characters in text that differs, or in all text, outside asides; what one page alone has differs."""
-    if wrapper["aside"] or not (constant or wrapper["whole"] is None or wrapper["seen"] == 1):
+def _mass(wrapper: dict, constant: bool, asides: bool = False) -> int:
+    """Characters in text that differs, or in all text, outside asides or with them; what one page alone has differs."""
+    if (wrapper["aside"] and not asides) or not (constant or wrapper["whole"] is None or wrapper["seen"] == 1):
         return 0
     own = wrapper["size"] if constant or wrapper["text"] is None or wrapper["repeated"] or wrapper["seen"] == 1 else 0
-    return own + sum(_mass(p, constant) for p in wrapper["parts"])
+    return own + sum(_mass(p, constant, asides) for p in wrapper["parts"])
+
+
+def clear_asides(wrapper: dict) -> list[str]:
+    """Names of elements that look like asides but hold most of the text; they are asides no longer."""
+    constant = wrapper["seen"] == 1 or _mass(wrapper, False, True) == 0
+    total, cleared, inside = _mass(wrapper, constant, True), [], [wrapper]
+    for part in inside:
+        if part["aside"] and total and _mass(part, constant, True) >= MOST * total:
+            part["aside"] = False
+            cleared.append(part["name"])
+        inside += part["parts"]
+    return cleared
+
+
+def page_plan(wrapper: dict) -> dict:
+    """What :func:`extract_text` needs to know of a wrapper."""
+    return {"cleared": clear_asides(wrapper), "way": main_section(wrapper)}
 
 
 def main_section(wrapper: dict) -> list[dict]:
@@ -248,19 +283,28 @@ def _text_along(section: Element, way: list[dict]) -> str | None:
     return None if inner is None else f" {''.join(found)} "
 
 
-def extract_text(page: str | None, way: list[dict] | None) -> str:
-    """Main text of a page: that which ``way`` leads to, or where the page alone suggests it."""
+def _planned_text(page: str, plan: dict | None) -> str | None:
+    root = parse_page(page)
+    plan = plan or page_plan(wrapper_of(root))
+    inside = [root] if plan["cleared"] else []
+    for element in inside:
+        element.aside = element.aside and element.name not in plan["cleared"]
+        inside += [p for p in element.parts if isinstance(p, Element)]
+    return _text_along(root, plan["way"])
+
+
+def extract_text(page: str | None, plan: dict | None) -> str:
+    """Main text of a page: that which the plan of its host leads to, or where the page alone suggests it."""
     if not page:
         return ""
-    root = parse_page(page)
-    text = None if way is None else _text_along(root, way)
+    text = _planned_text(page, plan)
     if text is None:
-        text = _text_along(root, main_section(wrapper_of(root)))
+        text = _planned_text(page, None)
     return " ".join((text or "").split())
 
 
 def infer_sections(pages: DataFrame) -> DataFrame:
-    """``(host, way)`` from every page of ``pages(host, html)``; ``way`` is JSON."""
+    """``(host, plan)`` from every page of ``pages(host, html)``; ``plan`` is JSON."""
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, dict] = {}
@@ -291,14 +335,14 @@ def infer_sections(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ways = [json.dumps(main_section(json.loads(w))) for w in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ways, pa.string())], ["host", "way"])
+            plans = [json.dumps(page_plan(json.loads(w))) for w in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(plans, pa.string())], ["host", "plan"])
 
     # A host whose pages lie in very many tasks is merged in two steps.
     parts = pages.mapInArrow(infer, "host string, wrapper string").withColumn("part", F.spark_partition_id() % 64)
     parts = parts.groupBy("host", "part").applyInArrow(merge, "host string, wrapper string, part int")
     merged = parts.groupBy("host").applyInArrow(merge, "host string, wrapper string, part int")
-    return merged.select("host", "wrapper").mapInArrow(choose, "host string, way string")
+    return merged.select("host", "wrapper").mapInArrow(choose, "host string, plan string")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -310,14 +354,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("row.url", r"^[^:/?#]+://([^/?#]*)", 1), F.lit("")))
     rows = packed(pages).withColumn("host", host)
     sections = infer_sections(rows.select("host", F.col("row.html").alias("html")))
-    joined = rows.join(sections, "host", "left").select("row", "way")
+    joined = rows.join(sections, "host", "left").select("row", "plan")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             html_of = batch.column(0).field("html").to_pylist()
-            ways = [way and json.loads(way) for way in batch.column(1).to_pylist()]
-            texts = [extract_text(page, way) for page, way in zip(html_of, ways)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["row", "way", "text"])
+            plans = [plan and json.loads(plan) for plan in batch.column(1).to_pylist()]
+            texts = [extract_text(page, plan) for page, plan in zip(html_of, plans)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["row", "plan", "text"])
 
     found = joined.mapInArrow(extract, with_field(joined.schema, "text", StringType()))
     return unpacked(found, {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")})
