@@ -31,16 +31,10 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceArrowWriter,
-    DataSourceReader,
-    InputPartition,
-    WriterCommitMessage,
-)
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ticketlake.llm.frames import shuffle_partitions
-from ticketlake.llm.wordids import encode_ids, read_tokenizer
+from ticketlake.llm.wordids import encoded_blocks, read_tokenizer
 from ticketlake.sources.storage import new_run_dir
 
 MAGIC = b"packids1"
@@ -169,46 +163,6 @@ class TokenFile:
         return np.concatenate(parts)[first - a * BLOCK : last - a * BLOCK]
 
 
-@dataclass
-class _Written(WriterCommitMessage):
-    name: str
-    order: int
-    documents: int
-    ids: int
-
-
-class _Writer(DataSourceArrowWriter):
-    def __init__(self, path: str):
-        self.path = path
-
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        store, folder = _store(self.path)
-        store.create_dir(folder)
-        order = TaskContext.get().partitionId()
-        name = f"part-{order:06d}-{uuid.uuid4().hex}.ids"
-        with store.open_output_stream(f"{folder}/{name}") as file:
-            out = TokenFileWriter(file)
-            for batch in iterator:
-                ids = batch.column("ids")
-                flat = ids.flatten()
-                ends = np.cumsum(np.asarray(ids.value_lengths().fill_null(0)), dtype=np.int64)
-                out.add(batch.column("doc_id"), np.asarray(flat), ends)
-            documents, total = out.finish()
-        return _Written(name, order, documents, total)
-
-    def commit(self, messages: list[_Written | None]) -> None:
-        store, folder = _store(self.path)
-        store.create_dir(folder)
-        files = sorted((m for m in messages if m), key=lambda m: m.order)
-        with store.open_output_stream(f"{folder}/{LIST}") as file:
-            file.write(json.dumps([[m.name, m.documents, m.ids] for m in files]).encode())
-
-    def abort(self, messages: list[_Written | None]) -> None:
-        store, folder = _store(self.path)
-        for m in filter(None, messages):
-            store.delete_file(f"{folder}/{m.name}")
-
-
 @dataclass
 class _File(InputPartition):
     name: str
@@ -255,7 +209,7 @@ class _Reader(DataSourceReader):
 
 
 class TokenFiles(DataSource):
-    """The files as a Spark source and sink: rows of ``doc_id`` and ``ids``."""
+    """The files as a Spark source."""
 
     @classmethod
     def name(cls) -> str:
@@ -264,9 +218,6 @@ class TokenFiles(DataSource):
     def schema(self) -> str:
         return "doc_id long, start long, ids binary"
 
-    def writer(self, schema, overwrite: bool) -> _Writer:
-        return _Writer(self.options["path"])
-
     def reader(self, schema) -> _Reader:
         return _Reader(self.options["path"])
 
@@ -279,12 +230,30 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     side, in an order that depends on their texts alone.  Other columns are
     not written.  An empty table gives files without documents.
     """
-    docs.sparkSession.dataSource.register(TokenFiles)
     # The hash splits the rows of an id that very many rows share.
     order = ["doc_id", "_tie"]
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("_tie"), "text")
     rows = rows.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
-    encode_ids(rows.select("doc_id", "text"), tokenizer, end_id).write.format(TokenFiles.name()).mode("append").save(path)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _store(path)
+        store.create_dir(folder)
+        order = TaskContext.get().partitionId()
+        name = f"part-{order:06d}-{uuid.uuid4().hex}.ids"
+        with store.open_output_stream(f"{folder}/{name}") as file:
+            out = TokenFileWriter(file)
+            for doc_ids, ids, ends in encoded_blocks(batches, shared.value, end_id):
+                out.add(doc_ids, ids, ends)
+            documents, total = out.finish()
+        yield pa.RecordBatch.from_pylist([dict(part=order, name=name, documents=documents, ids=total)])
+
+    # One row per file comes back; a task that ran twice is named once.
+    written = rows.select("doc_id", "text").mapInArrow(save, "part long, name string, documents long, ids long").collect()
+    store, folder = _store(path)
+    store.create_dir(folder)
+    with store.open_output_stream(f"{folder}/{LIST}") as file:
+        file.write(json.dumps([[r.name, r.documents, r.ids] for r in sorted(written)]).encode())
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

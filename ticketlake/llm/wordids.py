@@ -16,14 +16,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ticketlake.llm.arrays import text_blocks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of text in which equal pieces are looked for together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Different pieces that the tokenizer gets at a time.
 TOGETHER = 1 << 16
 #: Bytes that remembered pieces and their ids may take.
@@ -142,27 +141,20 @@ def _encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def encode_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)`` of ``docs(doc_id, text)`` in the same order.
+def encoded_blocks(
+    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """``(doc_ids, ids, ends)`` of blocks of documents, in the order of ``batches(doc_id, text)``.
 
     Every document ends with ``end_id``; a null or empty text has only that.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        for batch in batches:
-            first = 0
-            for data, at in text_blocks(batch.column("text"), BLOCK_BYTES):
-                ids, ends = encoder.encode(data, at, end_id)
-                offsets = np.concatenate([[0], ends]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(ends)), lists], ["doc_id", "ids"]
-                )
-                first += len(ends)
-
-    return docs.mapInArrow(encode, "doc_id long, ids array<int>")
+    encoder = _encoder(tokenizer)
+    for batch in batches:
+        first = 0
+        for data, at in text_blocks(batch.column("text"), BLOCK_BYTES):
+            ids, ends = encoder.encode(data, at, end_id)
+            yield batch.column("doc_id").slice(first, len(ends)), ids, ends
+            first += len(ends)
 
 
 def read_tokenizer(folder: str | None = None) -> str:
