@@ -18,9 +18,9 @@ from ticketlake.operators import assignment, notifications, ordered
 from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
 from ticketlake.sources import ingest
 from ticketlake.sources.storage import new_run_dir
-from ticketlake.sources.tables import table_path
+from ticketlake.sources.tables import create_store, load_tables, table_path
 from ticketlake.streaming import status_feed
-from ticketlake.sources.tables import load_tables
+from ticketlake.streaming.commands import read_outcomes, start_command_stream
 
 AS_OF_CONF = "spark.ticketlake.as_of"
 # Snapshot time of the exported operational tables (end of 2026-06-30, UTC).
@@ -313,3 +313,12 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def process_command_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.process_command_batch(spark, load_tables(spark, tables_dir))
+
+
+def stream_apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the command stream over the command log until caught up, on a
+    store that starts with the given tables; returns the answer to every command."""
+    run = new_run_dir(spark, "command_stream")
+    store = create_store(spark, f"{run}/store", tables_dir)
+    start_command_stream(spark, table_path(tables_dir, "commands"), store, f"{run}/checkpoint").awaitTermination()
+    return read_outcomes(store)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.sources import schemas
+from ticketlake.sources.store import Store, Version
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -73,17 +74,32 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, tables_dir: str, with_commands: bool = True) -> Tables:
-    """Lazily read every table under ``tables_dir`` with its declared schema."""
+    """Lazily read every table under ``tables_dir`` with its declared schema.
+
+    Where jobs have published changes, these are the latest tables.
+    """
+    store = Store(spark, tables_dir)
+    latest = store.latest()
+    if latest.number:
+        return stored_tables(store, latest)
 
     def rd(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
 
     return Tables(
-        users=rd("users"),
-        tickets=rd("tickets"),
-        comments=rd("comments"),
-        status_history=rd("status_history"),
-        ratings=rd("ratings"),
+        **{name: rd(name) for name in schemas.CORE_TABLES},
         commands=rd("commands") if with_commands else None,
         user_commands=rd("user_commands") if with_commands else None,
     )
+
+
+def stored_tables(store: Store, version: Version) -> Tables:
+    """The tables of one version of a store, which has no logs of requests."""
+    return Tables(**{name: store.read(version, name, schemas.TABLE_SCHEMAS[name]) for name in schemas.CORE_TABLES})
+
+
+def create_store(spark: SparkSession, store_dir: str, tables_dir: str) -> Store:
+    """A new store that starts with the tables under ``tables_dir``, where they lie."""
+    store = Store(spark, store_dir)
+    store.publish(Version(), {name: [table_path(tables_dir, name)] for name in schemas.CORE_TABLES})
+    return store
