@@ -36,12 +36,14 @@ class WriteResult:
     Owed rows are built on request (``rows("status_history")``): numbering
     new ids runs a job, which a caller that only wants outcomes should not
     pay for.  They are appended, except to the tables named in ``whole``,
-    which they replace.
+    which they replace, and those in ``keys``, where they take the place of rows
+    with the same key.
     """
 
     outcomes: DataFrame
     owed: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
     whole: frozenset[str] = frozenset()
+    keys: dict[str, str] = field(default_factory=dict)
 
     def rows(self, table: str) -> DataFrame:
         return self.owed[table]()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketlake.plans import batches, reports
 from ticketlake.operators import intake
 from ticketlake.operators import assignment, notifications, ordered
-from ticketlake.operators import accounts, metrics, queues, search, validation, views, workflow
+from ticketlake.operators import account_requests, accounts, metrics, queues, search, validation, views, workflow
 from ticketlake.sources import ingest
 from ticketlake.sources.storage import new_run_dir
 from ticketlake.sources.tables import create_store, load_tables, table_path
@@ -322,3 +322,8 @@ def stream_apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = create_store(spark, f"{run}/store", tables_dir)
     start_command_stream(spark, table_path(tables_dir, "commands"), store, f"{run}/checkpoint").awaitTermination()
     return read_outcomes(store)
+
+
+def process_user_command_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = account_requests.apply_account_requests(load_tables(spark, tables_dir))
+    return batches.store_result(spark, result, new_run_dir(spark, "process_user_command_batch"))
