@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketlake.plans import batches, reports
 from ticketlake.operators import intake
 from ticketlake.operators import assignment, notifications, ordered
-from ticketlake.operators import account_requests, accounts, metrics, queues, search, validation, views, workflow
+from ticketlake.operators import account_requests, accounts, history, metrics, queues, search, validation, views, workflow
 from ticketlake.sources import ingest
 from ticketlake.sources.storage import new_run_dir
 from ticketlake.sources.tables import create_store, load_tables, table_path
@@ -327,3 +327,23 @@ def stream_apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def process_user_command_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = account_requests.apply_account_requests(load_tables(spark, tables_dir))
     return batches.store_result(spark, result, new_run_dir(spark, "process_user_command_batch"))
+
+
+def change_log_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.change_log_breaks(load_tables(spark, tables_dir))
+
+
+def backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.backlog_by_day(load_tables(spark, tables_dir), report_as_of(spark))
+
+
+def service_level_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.service_level_report(load_tables(spark, tables_dir))
+
+
+def comment_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.comment_context(load_tables(spark, tables_dir))
+
+
+def customer_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_waits(load_tables(spark, tables_dir))

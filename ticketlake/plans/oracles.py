@@ -12,6 +12,7 @@ from __future__ import annotations
 import importlib
 
 _MODULES = (
+    "ticketlake.operators.history",
     "ticketlake.operators.metrics",
     "ticketlake.operators.queues",
     "ticketlake.operators.search",
