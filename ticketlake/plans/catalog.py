@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.plans import batches, reports
-from ticketlake.operators import intake
 from ticketlake.operators import assignment, notifications, ordered
 from ticketlake.operators import account_requests, accounts, history, metrics, queues, search, validation, views, workflow
 from ticketlake.sources import ingest
@@ -21,6 +20,7 @@ from ticketlake.sources.storage import new_run_dir
 from ticketlake.sources.tables import create_store, load_tables, table_path
 from ticketlake.streaming import status_feed
 from ticketlake.streaming.commands import read_outcomes, start_command_stream
+from ticketlake.streaming.intake import read_command_table, start_command_intake
 
 AS_OF_CONF = "spark.ticketlake.as_of"
 # Snapshot time of the exported operational tables (end of 2026-06-30, UTC).
@@ -279,7 +279,12 @@ def ingest_ticket_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def command_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intake.command_intake(load_tables(spark, tables_dir))
+    """Runs the intake stream over the command log until caught up, then
+    returns the command table it keeps."""
+    run = new_run_dir(spark, "command_intake")
+    query = start_command_intake(spark, table_path(tables_dir, "commands"), f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return read_command_table(spark, f"{run}/table")
 
 
 def stream_ticket_status(spark: SparkSession, tables_dir: str) -> DataFrame:

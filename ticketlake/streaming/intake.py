@@ -5,8 +5,9 @@ of every cmd_id it sees and appends only the cmd_ids not yet in the command
 table (an anti join on cmd_id against what is written).  The append is
 written to the batch's own folder and replaced if the batch is retried, and
 the anti join skips folders of the same batch, so a restart after a stop
-neither loses nor repeats a command.  How often each command arrived is kept
-per batch as well and added up on reading.
+neither loses nor repeats a command.  How often each command arrived, and when
+first, is kept per batch as well and put together on reading: a copy that comes
+in later may have been received earlier.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.timefmt import seconds_between
 from ticketlake.operators.intake import INTAKE_COLUMNS, first_deliveries
 from ticketlake.sources.tables import stream_reader
 
@@ -25,7 +27,7 @@ _TABLE_SCHEMA = (
 )
 
 
-_DELIVERY_SCHEMA = "cmd_id long, deliveries long, batch long"
+_DELIVERY_SCHEMA = "cmd_id long, deliveries long, first_received_at timestamp_ntz, batch long"
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -39,13 +41,14 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_command_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The command table written by the intake stream (empty if none yet).
 
-    ``deliveries`` counts those of all batches, also later ones.
+    ``deliveries`` counts those of all batches, and the earliest one gives the delay.
     """
     commands = _read_batches(spark, f"{table_dir}/batches", _TABLE_SCHEMA)
     counts = _read_batches(spark, f"{table_dir}/deliveries", _DELIVERY_SCHEMA).groupBy("cmd_id").agg(
-        F.sum("deliveries").alias("deliveries")
+        F.sum("deliveries").alias("deliveries"), F.min("first_received_at").alias("first_received_at")
     )
-    return commands.drop("deliveries").join(counts, "cmd_id").select(*commands.columns)
+    found = commands.drop("deliveries", "first_received_at").join(counts, "cmd_id")
+    return found.withColumn("delay_seconds", seconds_between("ts", "first_received_at")).select(*INTAKE_COLUMNS)
 
 
 def start_command_intake(
@@ -62,7 +65,7 @@ def start_command_intake(
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch)
-        firsts.select("cmd_id", "deliveries").write.mode("overwrite").parquet(f"{table_dir}/deliveries/batch={batch_id}")
+        firsts.select("cmd_id", "deliveries", "first_received_at").write.mode("overwrite").parquet(f"{table_dir}/deliveries/batch={batch_id}")
         known = _read_batches(spark, f"{table_dir}/batches", _TABLE_SCHEMA).filter(F.col("batch") != batch_id).select("cmd_id")
         fresh = firsts.join(known, "cmd_id", "left_anti").select(*INTAKE_COLUMNS)
         fresh.write.mode("overwrite").parquet(f"{table_dir}/batches/batch={batch_id}")

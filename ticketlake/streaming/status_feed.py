@@ -7,19 +7,26 @@ change the result.  Tickets can reopen at any time, so the state is never
 expired by a watermark; it lives in the query's checkpoint, and a restart
 resumes from it.
 
-Each micro-batch writes the tickets whose status changed to its own folder
-of a change log (``batch=<id>``, overwritten if the batch is retried, so a
-retry is harmless).  The status table is the latest row per ticket over
-that log, which :func:`read_status_table` returns.
+The status table lies in a store (:mod:`ticketlake.sources.store`), cut into
+parts by ticket.  Each micro-batch replaces the rows of the tickets whose status
+changed, writes only the parts they are in, and publishes them with its number;
+a micro-batch that runs again after a stop finds its number and changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ticketlake.sources.storage import checkpoint_dir
+from ticketlake.sources.store import Store
 from ticketlake.sources.tables import stream_reader
 
+TABLE = "ticket_status"
+
 
 def latest_status(history: DataFrame) -> DataFrame:
     """``(ticket_id, status, changed_at)`` of each ticket's latest status event."""
@@ -38,7 +45,7 @@ def start_status_feed(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-):
+) -> StreamingQuery:
     """Start the stream from change-log files under ``history_path``.
 
     ``available_now`` processes what is there and stops (for scheduled
@@ -46,9 +53,16 @@ def start_status_feed(
     """
     reader, folder = stream_reader(spark, "status_history", history_path)
     src = reader.parquet(folder)
+    store = Store(spark, table_dir)
+    checkpoint_dir(spark)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+    def upsert(batch: DataFrame, number: int) -> None:
+        # Reading the whole micro-batch once is what moves the stream's state on.
+        batch = batch.checkpoint()
+        base = store.latest()
+        if base.progress.get(TABLE, -1) < number:
+            parts = store.replaced(base, TABLE, batch, "ticket_id", f"{table_dir}/batch-{number}-{uuid.uuid4().hex}")
+            store.publish(base, {TABLE: parts}, {TABLE: number})
 
     writer = latest_status(src).writeStream.outputMode("update").foreachBatch(upsert).option(
         "checkpointLocation", checkpoint
@@ -61,13 +75,9 @@ def start_status_feed(
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The status table: latest row per ticket over all written batches."""
-    changes = spark.read.schema("ticket_id long, status string, changed_at timestamp_ntz, batch long").parquet(
-        f"{table_dir}/changes"
-    )
-    # The per-ticket state only moves forward, so the latest batch holds it.
-    best = changes.groupBy("ticket_id").agg(F.max(F.struct("batch", "changed_at", "status")).alias("_l"))
-    return best.select("ticket_id", F.col("_l.status").alias("status"), F.col("_l.changed_at").alias("changed_at"))
+    """The status table, one row per ticket; empty before the first micro-batch."""
+    store = Store(spark, table_dir)
+    return store.read(store.latest(), TABLE, "ticket_id long, status string, changed_at timestamp_ntz")
 
 
 STREAM_TICKET_STATUS_SQL = """
