@@ -93,7 +93,7 @@ def create_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResu
         F.lit(None).cast("long").alias("ticket_id"),
         F.lit("Welcome to the help desk").alias("subject"),
     )
-    return WriteResult(outcomes=out, owed={"users": lambda: users_rows, "notifications": lambda: welcomes})
+    return WriteResult(outcomes=out, owed={"users": lambda: users_rows, "notifications": lambda: welcomes}, judged=new)
 
 
 def update_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResult:
@@ -189,4 +189,4 @@ def delete_users(t: Tables, user_commands: DataFrame | None = None) -> WriteResu
             .select(*t.tickets.columns)
         )
 
-    return WriteResult(outcomes=out, owed={"users": users_after, "tickets": tickets_after}, whole=frozenset({"users", "tickets"}))
+    return WriteResult(outcomes=out, owed={"users": users_after, "tickets": tickets_after}, whole=frozenset({"users", "tickets"}), judged=c)

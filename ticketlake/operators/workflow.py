@@ -38,12 +38,16 @@ class WriteResult:
     pay for.  They are appended, except to the tables named in ``whole``,
     which they replace, and those in ``keys``, where they take the place of rows
     with the same key.
+
+    ``judged`` holds the requests with all that was found out about them.
+    Outcomes and owed rows come from it, so whoever wants both should keep it.
     """
 
     outcomes: DataFrame
     owed: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
     whole: frozenset[str] = frozenset()
     keys: dict[str, str] = field(default_factory=dict)
+    judged: DataFrame | None = None
 
     def rows(self, table: str) -> DataFrame:
         return self.owed[table]()
@@ -188,7 +192,7 @@ def add_comments(t: Tables, commands: DataFrame | None = None) -> WriteResult:
             "id", "ticket_id", "user_id", "content", "is_internal", "created_at"
         )
 
-    return WriteResult(outcomes=outcomes, owed={"comments": new_comments})
+    return WriteResult(outcomes=outcomes, owed={"comments": new_comments}, judged=c)
 
 
 # ---------------------------------------------------------------------------
@@ -218,7 +222,7 @@ def agent_set_status(t: Tables, commands: DataFrame | None = None) -> WriteResul
     outcome = F.when(reject, REJECTED).when(wanted == F.col("_t_status"), NOOP).otherwise(APPLIED)
     c = _status_result(c, outcome, wanted)
     out = c.select("cmd_id", "ticket_id", "outcome", "new_status", "new_updated_at")
-    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)})
+    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)}, judged=c)
 
 
 def admin_set_status(t: Tables, commands: DataFrame | None = None) -> WriteResult:
@@ -231,7 +235,7 @@ def admin_set_status(t: Tables, commands: DataFrame | None = None) -> WriteResul
     outcome = F.when(reject, REJECTED).when(noop, NOOP).otherwise(APPLIED)
     c = _status_result(c, outcome, wanted)
     out = c.select("cmd_id", "ticket_id", "outcome", "new_status", "new_updated_at")
-    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)})
+    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)}, judged=c)
 
 
 # ---------------------------------------------------------------------------
@@ -261,7 +265,7 @@ def set_priority(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     c = c.withColumn("new_priority", F.when(applied, wanted).otherwise(F.col("_t_priority")))
     c = c.withColumn("_events", events((applied, "priority", F.col("_t_priority"), wanted)))
     out = c.select("cmd_id", "ticket_id", "outcome", "new_priority")
-    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)})
+    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)}, judged=c)
 
 
 # ---------------------------------------------------------------------------
@@ -318,6 +322,7 @@ def close_tickets(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     return WriteResult(
         outcomes=out,
         owed={"status_history": lambda: owed_history(c, t.status_history), "ratings": ratings_rows},
+        judged=c,
     )
 
 
@@ -331,7 +336,7 @@ def reopen_tickets(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     c = c.withColumn("new_status", F.when(applied, F.lit("aperto")).otherwise(F.col("_t_status")))
     c = c.withColumn("_events", events((applied, "status", F.col("_t_status"), F.lit("aperto"))))
     out = c.select("cmd_id", "ticket_id", "outcome", "new_status")
-    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)})
+    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)}, judged=c)
 
 
 # ---------------------------------------------------------------------------
@@ -382,4 +387,4 @@ def assign_tickets(t: Tables, commands: DataFrame | None = None) -> WriteResult:
     c = c.withColumn("outcome", F.when(reject, REJECTED).otherwise(APPLIED))
     c = assignment_effect(c, F.col("outcome") == APPLIED, F.col("assignee_id"), F.col("_new_name"))
     out = c.select("cmd_id", "ticket_id", "outcome", "assigned_to", "status", "old_name", "new_name", "events")
-    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)})
+    return WriteResult(outcomes=out, owed={"status_history": lambda: owed_history(c, t.status_history)}, judged=c)
