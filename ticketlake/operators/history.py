@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.chains import Chains
 from ticketlake.functions.timefmt import hours_between, seconds_between, ts_literal
-from ticketlake.operators.common import staff
+from ticketlake.operators.common import distinct_commands, staff
 from ticketlake.operators.metrics import first_staff_response
+from ticketlake.operators.search import ticket_status_lookup
 from ticketlake.sources import schemas
 from ticketlake.sources.tables import Tables
 
@@ -181,22 +182,20 @@ FROM f GROUP BY month, priority
 """
 
 
-def comment_context(t: Tables) -> DataFrame:
-    """The status and priority that each comment's ticket had when it was written.
+def states_then(t: Tables, moments: DataFrame) -> DataFrame:
+    """The state of a ticket at each of ``moments(id, ticket_id, at)``: ``status_then``, ``status_since``, ``priority_then``.
 
-    Tickets, log rows and comments stand in one chain by time, so a comment
-    finds its ticket and the latest changes by looking back.
+    Tickets, log rows and moments stand in one chain by time, so a moment finds
+    its ticket and the latest changes by looking back.  Moments without a time
+    or on unknown tickets are left out.
     """
     changes = t.history_once().filter(F.col("event_type").isin("status", "priority") & F.col("changed_at").isNotNull())
-    comments = t.comments_once().filter(F.col("created_at").isNotNull())
-    rows = (
-        t.tickets.select(F.col("id").alias("ticket_id"), F.lit(0).alias("kind"), "id", F.col("priority").alias("new_value"))
-        .unionByName(changes.select("ticket_id", F.lit(1).alias("kind"), "id", F.col("changed_at").alias("at"), "event_type", "old_value", "new_value"), True)
-        .unionByName(comments.select("ticket_id", F.lit(2).alias("kind"), "id", F.col("created_at").alias("at")), True)
-    )
-    # A log row of the same second counts as before the comment.
+    changes = changes.withColumnRenamed("changed_at", "at").select("ticket_id", F.lit(1).alias("kind"), "id", "at", "event_type", "old_value", "new_value")
+    moments = moments.filter(F.col("at").isNotNull()).select("ticket_id", F.lit(2).alias("kind"), "id", "at")
+    tickets = t.tickets.select(F.col("id").alias("ticket_id"), F.lit(0).alias("kind"), "id", F.col("priority").alias("new_value"))
+    # A log row of the same second counts as before the moment.
     chains = Chains(["ticket_id"], ["at", "kind", "id"])
-    rows = chains.lay_out(rows)
+    rows = chains.lay_out(tickets.unionByName(changes, True).unionByName(moments, True))
     status, priority = F.col("event_type") == "status", F.col("event_type") == "priority"
     rows = chains.look_back(
         rows,
@@ -206,9 +205,9 @@ def comment_context(t: Tables) -> DataFrame:
     )
     rows = chains.look_ahead(rows, later=F.when(priority, F.struct("old_value")))
     return rows.filter((F.col("kind") == 2) & F.col("ticket").isNotNull()).select(
-        F.col("id").alias("comment_id"),
+        "id",
         "ticket_id",
-        F.col("at").alias("created_at"),
+        "at",
         F.when(F.col("status").isNull(), "aperto").otherwise(F.col("status.new_value")).alias("status_then"),
         F.col("status.at").alias("status_since"),
         F.when(F.col("priority").isNotNull(), F.col("priority.new_value"))
@@ -218,6 +217,12 @@ def comment_context(t: Tables) -> DataFrame:
     )
 
 
+def comment_context(t: Tables) -> DataFrame:
+    """The status and priority that each comment's ticket had when it was written."""
+    written = states_then(t, t.comments_once().withColumnRenamed("created_at", "at"))
+    return written.withColumnsRenamed({"id": "comment_id", "at": "created_at"})
+
+
 COMMENT_CONTEXT_SQL = """
 WITH c AS (SELECT DISTINCT id, ticket_id, created_at FROM comments WHERE created_at IS NOT NULL),
 h AS (SELECT DISTINCT * FROM status_history WHERE changed_at IS NOT NULL),
@@ -233,6 +238,36 @@ FROM c JOIN tickets t ON t.id = c.ticket_id LEFT JOIN s ON s.id = c.id
 """
 
 
+def status_at_poll(t: Tables) -> DataFrame:
+    """Answers to status polls as they were right when they were asked.
+
+    :func:`~ticketlake.operators.search.ticket_status_lookup` answers from the
+    current tables; here each allowed poll gets the status that its ticket had at
+    the time of the poll, and since when.
+    """
+    asked = distinct_commands(t.require_commands()).select(F.col("cmd_id").alias("id"), "ticket_id", F.col("ts").alias("at"))
+    then = states_then(t, asked.filter(F.col("ticket_id").isNotNull())).withColumnRenamed("id", "cmd_id")
+    polls = ticket_status_lookup(t).select("cmd_id", "result").join(then, "cmd_id", "left")
+    ok = F.col("result") == "ok"
+    return polls.select("cmd_id", "result", *[F.when(ok, F.col(c)).alias(c) for c in ("status_then", "status_since")])
+
+
+STATUS_AT_POLL_SQL = """
+WITH c AS (SELECT DISTINCT cmd_id, ts, actor_id, ticket_id FROM commands),
+h AS (
+  SELECT c.cmd_id, max((h.changed_at, h.id, h.new_value)) AS last FROM c JOIN status_history h ON h.ticket_id = c.ticket_id
+  WHERE h.event_type = 'status' AND h.changed_at <= c.ts GROUP BY c.cmd_id
+), r AS (
+  SELECT c.cmd_id, last, CASE WHEN c.ticket_id IS NULL THEN 'invalid_id' WHEN c.actor_id IS NULL THEN 'unauthenticated'
+              WHEN t.id IS NULL THEN 'not_found' WHEN t.user_id <> c.actor_id THEN 'forbidden' ELSE 'ok' END AS result
+  FROM c LEFT JOIN tickets t ON t.id = c.ticket_id LEFT JOIN h ON h.cmd_id = c.cmd_id
+)
+SELECT cmd_id, result, CASE WHEN result = 'ok' THEN CASE WHEN last IS NULL THEN 'aperto' ELSE last[3] END END AS status_then,
+       CASE WHEN result = 'ok' THEN last[1] END AS status_since
+FROM r
+"""
+
+
 def customer_waits(t: Tables) -> DataFrame:
     """Every stretch in which a ticket's customer waited for an answer, and who still waits."""
     ticket = t.tickets.select(F.col("id").alias("ticket_id"), F.col("user_id").alias("customer"))

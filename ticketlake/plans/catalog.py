@@ -352,3 +352,7 @@ def comment_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_waits(load_tables(spark, tables_dir))
+
+
+def status_at_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.status_at_poll(load_tables(spark, tables_dir))
