@@ -86,13 +86,15 @@ def test_reopen_assign_and_comment(spark, tables, tmp_path):
 def test_new_and_auto_assigned_tickets(spark, tables, tmp_path):
     form = dict(title=" t ", description="d", category="altro", priority="alta")
     asked = [command(i, "create", None, 21, "requester", **form) for i in (1, 2, 3)]
-    asked += [command(4, "create", None, 1, **form), command(5, "auto_assign", 101)]
+    asked += [command(4, "create", None, 1, **form), command(5, "auto_assign", 101), command(6, "auto_assign", 101, 21)]
     found, after = run(spark, tables, assignment.create_tickets, asked, tmp_path / "create")
     # Rita has one open ticket, Ugo three: Rita takes two, then the lower id wins the tie.
     assert [(found[i].ticket_id, found[i].assigned_to) for i in (1, 2, 3, 4)] == [(109, 11), (110, 11), (111, 11), (None, None)]
     assert [h[1:] for h in history(after)] == [(i, 21, "status", "", "aperto") for i in (109, 110, 111)]
     assert after.tickets.count() == 11
-    _, after = run(spark, tables, assignment.auto_assign_tickets, asked, tmp_path / "auto")
+    found, after = run(spark, tables, assignment.auto_assign_tickets, asked, tmp_path / "auto")
+    # The second request is refused, and sees what the first one did.
+    assert [tuple(found[i])[2:] for i in (5, 6)] == [("applied", 11, "in_corso"), ("rejected", None, "in_corso")]
     assert [h[3:] for h in history(after)] == [("assign", "Non assegnato", "Rita"), ("status", "aperto", "in_corso")]
 
 
