@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from ticketlake.llm.arrays import LOWER, text_blocks, with_field
-from ticketlake.llm.labelled import fold, training_sample
+from ticketlake.llm.labelled import fold, slices, training_sample
 
 #: Size of the state of each direction.
 STATE = 8
 #: Bytes that are read at a time.
 WINDOW = 128
-#: Labelled documents of each language to learn from, and languages at most.
+#: Labelled documents of each language to learn from, and windows of each of them.
 PER_LANGUAGE = 300
-LANGUAGES = 200
+PER_TEXT = 4
 #: Windows read side by side.
 SIDE_BY_SIDE = 1024
 #: Prediction for texts without a letter.
@@ -165,8 +165,10 @@ def fit_language(sample: pd.DataFrame, epochs: int = 8, batch: int = 256) -> Lan
     first = 0
     for data, at in text_blocks(pa.array(sample["text"])):
         w, n, doc = _windows(data, at)
-        # Up to four windows of a text, so that long texts don't outweigh the others.
-        some = np.flatnonzero((n >= 16) & (np.arange(len(doc)) - np.searchsorted(doc, doc) < 4))
+        # A few windows from all over a text, so that long texts don't outweigh the others.
+        first_of, count = np.searchsorted(doc, doc), np.bincount(doc)[doc]
+        nth = np.arange(len(doc)) - first_of
+        some = np.flatnonzero((nth * PER_TEXT) // count != ((nth - 1) * PER_TEXT) // count)
         windows.append(w[some])
         length.append(n[some])
         label.append(known[first + doc[some]])
@@ -211,8 +213,10 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of ``docs`` plus ``lang_pred`` and ``lang_score``, the language's probability.
 
     Texts that are null or have no letter get ``und`` and 0, as do all texts
-    if the model knows no language.
+    if the model knows no language.  Repeated rows are judged alike, and
+    columns of ``docs`` with these names are replaced.
     """
+    docs = docs.drop("lang_pred", "lang_score")
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +240,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def learn_language(docs: DataFrame, usable: Column) -> LanguageModel:
     """Fit on a bounded sample of the documents that name their language and are ``usable``."""
-    return fit_language(training_sample(docs, docs, "lang", usable, PER_LANGUAGE, LANGUAGES))
+    return fit_language(training_sample(docs, docs, "lang", usable, PER_LANGUAGE, slices("text", PER_TEXT, WINDOW)))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from ticketlake.llm.labelled import fold, training_sample
 #: end of a long text as at its start.
 PIECE = 4096
 #: Size of each dictionary.
-DICTIONARY = 112 * 1024
+DICTIONARY = 224 * 1024
 #: Labelled documents of each class to learn from, half of them for the curve.
 PER_CLASS = 2000
 LEVEL = 6
@@ -79,8 +79,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """The beginnings of as many texts as the size allows."""
-    return b"\n".join(t[:SHARE] for t in texts)[:DICTIONARY]
+    """One piece of as many texts as the size allows; the pieces come from all over the texts."""
+    starts = [int((i * 0.618034) % 1 * max(0, len(t) - SHARE + 1)) for i, t in enumerate(texts)]
+    return b"\n".join(t[at : at + SHARE] for t, at in zip(texts, starts))[:DICTIONARY]
 
 
 def fit_quality(sample: pd.DataFrame) -> QualityModel:
@@ -123,7 +124,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """All columns of ``docs`` plus ``quality_score``, 0 to 1, from the whole text.
 
     Null and empty texts show no evidence and get the curve's constant.
+    Repeated rows are scored alike, and a column of ``docs`` with this name is replaced.
     """
+    docs = docs.drop("quality_score")
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Toxicity by character n-grams.
 
-Every text is the set of its character n-grams (byte n-grams of the
-lower-cased UTF-8 text), hashed into a fixed number of features.  Each
+Every text is the set of its character n-grams (with ASCII letters in lower
+case), hashed into a fixed number of features.  Each
 feature is scaled by its naive Bayes log-count ratio, how much oftener toxic
 texts hold it than other texts, and a logistic regression is trained on the
 scaled features.  Because scale and weight are both fixed after training,
@@ -23,14 +23,16 @@ from pyspark.sql.types import DoubleType
 from ticketlake.llm.arrays import LOWER, text_blocks, with_field
 from ticketlake.llm.labelled import fold, training_sample
 
-#: Lengths of the n-grams, in bytes.
-ORDERS = (4, 5, 6)
+#: Lengths of the n-grams, in characters.
+ORDERS = (3, 4, 5)
 #: Features are numbered by this many bits of their hash.
 FEATURE_BITS = 19
 #: Labelled documents of each class to learn from.
 PER_CLASS = 2000
 #: Features held by fewer training texts are noise and get no weight.
 MIN_TEXTS = 4
+#: How strongly weights are pulled to zero.
+PULL = 1e-3
 #: Standard deviations by which a feature's count of toxic texts must differ.
 CLEAR = 4.0
 
@@ -41,13 +43,28 @@ class ToxicityModel:
     bias: float
 
 
+def _characters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every character of a block, and where each text's characters start."""
+    low = LOWER[data].astype(np.uint32)
+    if not (data >= 128).any():
+        return low, at
+    follows = np.append((data & 0xC0) == 0x80, [False] * 3)
+    start = np.flatnonzero(~follows[:-3])
+    number, inside = low[start], np.ones(len(start), bool)
+    for i in (1, 2, 3):
+        inside &= follows[start + i]
+        more = np.flatnonzero(inside)
+        number[more] = number[more] << np.uint32(6) ^ low[start[more] + i]
+    return number, np.searchsorted(start, at)
+
+
 def _ngrams(data: np.ndarray, at: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """``(features, documents)`` of all n-grams of a block.
 
     A feature is listed once per document, however often it occurs there.
     ``wanted`` marks the features to list; the others are passed over early.
     """
-    low = LOWER[data].astype(np.uint32)
+    low, at = _characters(data, at)
     pairs = []
     rolled = low
     for n in range(2, max(ORDERS) + 1):
@@ -75,7 +92,7 @@ def _features_of(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(features), np.concatenate(docs)
 
 
-def fit_toxicity(sample: pd.DataFrame, rounds: int = 150) -> ToxicityModel:
+def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     """Learn from ``(text, label)``, label 1 for toxic text.
 
     With one class missing, every text gets the share of toxic labels.
@@ -103,21 +120,55 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = 150) -> ToxicityModel:
     ids, column = np.unique(features, return_inverse=True)
     row, value = docs, ratio[features]
     weight_of = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
-    w, bias = np.zeros(len(ids)), 0.0
-    speed, speed_bias = np.zeros(len(ids)), 0.0
-    # Steps no longer than the curvature allows: the largest squared norm of a text bounds it.
-    norm = np.bincount(row, weights=value**2, minlength=len(y)).max() + 1
-    rate = 4 / norm
-    for _ in range(rounds):
-        ahead, ahead_bias = w + 0.9 * speed, bias + 0.9 * speed_bias
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights=value * ahead[column], minlength=len(y)) + ahead_bias, -60, 60)))
-        wrong = weight_of * (y - p)
-        speed = 0.9 * speed + rate * (np.bincount(column, weights=value * wrong[row], minlength=len(ids)) - 1e-5 * ahead)
-        speed_bias = 0.9 * speed_bias + rate * wrong.sum()
-        w, bias = w + speed, bias + speed_bias
+    w = _fit_weights(row, column, value, y, weight_of, len(ids))
     weights = np.zeros(size, np.float32)
-    weights[ids] = w * ratio[ids]
-    return ToxicityModel(weights, float(bias))
+    weights[ids] = w[:-1] * ratio[ids]
+    return ToxicityModel(weights, float(w[-1]))
+
+
+def _fit_weights(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarray, weight: np.ndarray, columns: int
+) -> np.ndarray:
+    """Logistic regression on sparse ``(row, column, value)``, with the bias last, until the loss settles.
+
+    Newton steps, each found by conjugate gradients and halved while it overshoots.
+    """
+
+    def ahead(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, weights=value * w[column], minlength=len(y)) + w[-1]
+
+    def back(v: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, weights=value * v[row], minlength=columns), v.sum())
+
+    pull = np.append(np.full(columns, PULL), 0.0)
+    loss = lambda w, z: weight @ (np.logaddexp(0, z) - y * z) + pull @ w**2 / 2
+    w = np.zeros(columns + 1)
+    z = ahead(w)
+    now = loss(w, z)
+    while True:
+        p = 1 / (1 + np.exp(-np.clip(z, -60, 60)))
+        left = back(weight * (y - p)) - pull * w
+        curve = weight * p * (1 - p)
+        step, way, size = np.zeros_like(w), left.copy(), left @ left
+        enough = size * 1e-4
+        for _ in range(200):
+            if size <= enough or not size:
+                break
+            bent = back(curve * ahead(way)) + pull * way
+            far = size / (way @ bent)
+            step += far * way
+            left = left - far * bent
+            size, before = left @ left, size
+            way = left + size / before * way
+        for _ in range(30):
+            after = loss(w + step, ahead(w + step))
+            if after <= now:
+                break
+            step /= 2
+        if not after < now - 1e-7:
+            return w
+        w, now = w + step, after
+        z = ahead(w)
 
 
 def toxicity_scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -131,7 +182,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``docs`` plus ``toxicity_score``, 0 to 1, from the whole text.
 
     Null and empty texts have no n-grams and get the model's bias alone.
+    Repeated rows are scored alike, and a column of ``docs`` with this name is replaced.
     """
+    docs = docs.drop("toxicity_score")
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
