@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.sources.storage import new_run_dir
 
 
-#: Folders that this process has written and not yet released.
-_written: list[str] = []
+#: Lists that are being filled with the folders that :func:`materialized` writes.
+_listening: list[list[str]] = []
+
+
+@contextmanager
+def working_tables(folders: list[str]) -> Iterator[None]:
+    """Add the folders that :func:`materialized` writes within the block to ``folders``."""
+    _listening.append(folders)
+    try:
+        yield
+    finally:
+        _listening.pop()
 
 
 def materialized(df: DataFrame, name: str) -> DataFrame:
@@ -19,18 +32,19 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     reread and every consumer sees the same rows.
     """
     path = new_run_dir(df.sparkSession, name)
-    _written.append(path)
+    for folders in _listening:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_materialized(spark: SparkSession) -> None:
-    """Delete what :func:`materialized` has written so far.
+def delete_working_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Delete the folders that :func:`working_tables` listed, and empty the list.
 
-    Only for callers that have stored every result that depends on it.
+    Only for callers that have stored every result that depends on them.
     """
-    while _written:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

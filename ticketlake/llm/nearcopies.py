@@ -44,18 +44,28 @@ PLACE_BITS = 16
 PIECE_ROWS = 2048
 #: Rows of a block when all pairs of a bucket are compared.
 BLOCK = 512
+#: Words that are hashed at a time.
+WORDS = 1 << 17
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _ID_BITS = np.uint64(40)
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    """Powers of ``base`` modulo 2**64, for texts of up to 2**bits bytes."""
-    steps = np.full(1 << bits, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of every word, ignoring the case of ASCII letters; many words at a time."""
+    words = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), WORDS):
+        begin = starts[i]
+        start, end = starts[i : i + WORDS] - begin, ends[i : i + WORDS] - begin
+        # Every byte counts by its place within its word.
+        place = np.arange(end[-1]) - np.repeat(start, np.diff(start, append=end[-1]))
+        longest = int((end - start).max())
+        powers = np.cumprod(np.full(longest + 1, _ODD))
+        total = np.zeros(end[-1] + 1, np.uint64)
+        np.cumsum((LOWER[data[begin : begin + end[-1]]] + np.uint64(1)) * powers[np.minimum(place, longest)], out=total[1:])
+        words[i : i + WORDS] = total[end] - total[start]
+    return (words ^ (words >> np.uint64(31))) * _ODD
 
 
 def _shingles(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,12 +76,7 @@ def _shingles(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     starts, ends, first = word_spans(data, at)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    bits = max(22, int(len(data)).bit_length())
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((LOWER[data] + np.uint64(1)) * _powers(int(_ODD), bits)[: len(data)], out=total[1:])
-    # A word's hash is its part of the running sum, moved back to the start of the block.
-    word = (total[ends] - total[starts]) * _powers(int(_BACK), bits)[starts]
-    word = (word ^ (word >> np.uint64(31))) * _ODD
+    word = _word_hashes(data, starts, ends)
     words = np.diff(first)
     count = np.where(words > 0, np.maximum(words - SHINGLE + 1, 1), 0)
     doc = np.repeat(np.arange(len(words)), count)
