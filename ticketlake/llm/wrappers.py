@@ -65,10 +65,11 @@ MOST = 0.6
 #: Elements deeper than this are read as part of the one at this depth.
 DEEPEST = 100
 
+#: A tag without an end stops at the next one, so broken pages take no longer than others.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL
 )
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
 @dataclass
@@ -86,6 +87,12 @@ def _is_aside(tag: str, names: str) -> bool:
     return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", kinds))
 
 
+def _name(tag: str, names: list[tuple[str, str]]) -> str:
+    """What pages call an element alike: numbers and all but the first word of an id differ from page to page."""
+    words = [re.split(r"[^a-z]", v, maxsplit=1)[0] if kind == "id" else re.sub(r"\d+", "", v) for kind, v in names]
+    return " ".join(" ".join([tag, *words]).split())
+
+
 def parse_page(page: str) -> Element:
     """Elements and texts of a page; broken nesting is mended the way browsers do."""
     root = Element("", "", False)
@@ -116,8 +123,8 @@ def parse_page(page: str) -> Element:
                     break
                 if stack[depth].tag not in INLINE_TAGS:
                     break
-        words = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower()
-        element = Element(tag, f"{tag} {words}".strip(), _is_aside(tag, words))
+        names = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(found[3])]
+        element = Element(tag, _name(tag, names), _is_aside(tag, " ".join(v for _, v in names)))
         holder = stack[-1]
         if len(stack) >= DEEPEST and tag not in VOID_TAGS and (holder.aside or not element.aside):
             # Too deep for an element of its own: what it holds goes to the one around it.
@@ -160,7 +167,7 @@ def wrapper_of(element: Element) -> dict:
             parts[-1] = align(parts[-1], new) | {"repeated": True, "whole": whole, "seen": 1}
         else:
             parts.append(wrapper_of(part))
-    short = text if len(text) <= 80 else f"{text[:60]}{len(text)}{text[-16:]}"
+    short = text if len(text) <= 80 else _digest([text])
     return {
         "name": element.name, "aside": element.aside, "optional": False, "repeated": False,
         "text": short, "size": len(text), "whole": _digest([text, *(p["whole"] for p in parts)]), "seen": 1, "parts": parts,
