@@ -1,18 +1,21 @@
 """Classifiers, encoding, licences, mixing and page extraction. All texts are made up."""
 
 import random
+import time
 
 import pandas as pd
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
+from ticketlake.llm.labelled import slices, training_sample
 from ticketlake.llm.language import fit_language, predict_language
 from ticketlake.llm.licences import find_licences
 from ticketlake.llm.mixing import mix_sources
 from ticketlake.llm.pieces import PieceCodec, encode_pieces, read_model
 from ticketlake.llm.quality import fit_quality, score_quality
 from ticketlake.llm.toxicity import fit_toxicity, score_toxicity
-from ticketlake.llm.wrappers import extract_pages, extract_text
+from ticketlake.llm.wrappers import extract_pages, extract_text, parse_page
 
 SCHEMA = "doc_id long, text string, source string, size string"
 EN = "the of and to in is that for it was on are as with they be at one have this from or had by".split()
@@ -45,6 +48,37 @@ def test_quality_and_toxicity(spark):
         fit(pd.DataFrame({"text": good[:3], "label": [1] * 3, "weight": 1.0}))
 
 
+def test_scores_replace_columns_of_their_name(spark):
+    rows = spark.createDataFrame([("some text", 7.0)], "text string, quality_score double").withColumns(
+        {c: F.lit("old") for c in ("toxicity_score", "lang_pred", "token_ids", "restored")}
+    )
+    sample = pd.DataFrame({"text": ["a b", "c d"], "label": [1, 1], "weight": 1.0})
+    rows = score_quality(rows, fit_quality(sample))
+    rows = score_toxicity(rows, fit_toxicity(sample))
+    rows = encode_pieces(predict_language(rows, fit_language(sample.assign(label="en"))), read_model())
+    found = rows.first()
+    assert len(rows.columns) == len(set(rows.columns)) == 7
+    assert found.quality_score < 1 and found.toxicity_score < 1 and found.lang_pred == "en" and found.restored is True
+
+
+def test_training_sample(spark):
+    rows = [(i, f"{i} " + "x" * 50 * (i % 3) + " end", f"l{i % 250}" if i % 2 else "hot") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = training_sample(docs, docs, "lang", F.lit(True), 10, slices("text", 4, 8))
+    sizes = docs.groupBy("lang").count().toPandas().set_index("lang")["count"]
+    assert dict(found.groupby("label").size()) == dict(sizes.clip(upper=10))
+    assert (abs(found.groupby("label").weight.sum() - sizes) < 1e-6).all()
+    assert found.text.str.len().max() <= 35 and found.text.str.endswith("end").all()
+    assert training_sample(docs.limit(0), docs, "lang", F.lit(True), 10).empty
+
+
+def test_language_of_short_texts(spark):
+    sample = pd.DataFrame({"text": EN * 20 + IT * 20, "label": ["en"] * 20 * len(EN) + ["it"] * 20 * len(IT)})
+    new = ["with they", "questo nella", "this that", "della anche"]
+    rows = predict_language(docs(spark, new), fit_language(sample, batch=32)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows[:4]] == ["en", "it", "en", "it"]
+
+
 def test_language(spark):
     sample = pd.DataFrame({"text": [prose(v, i) for v in (EN, IT) for i in range(80)], "label": ["en"] * 80 + ["it"] * 80})
     new = [prose(v, 1000 + i) for v in (EN, IT) for i in range(15)]
@@ -66,6 +100,15 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     assert rows[6].token_ids is None and rows[7].token_ids == [] and len(rows[9].token_ids) >= 10_000
 
 
+def test_words_side_by_side_equal_the_stream():
+    rng = random.Random(2)
+    words = ["▁" + "".join(rng.choice("abcdeé中🙂tion") for _ in range(rng.randrange(1, 60))) for _ in range(400)]
+    for by_rank in (True, False):
+        codec = PieceCodec(read_model(), by_rank)
+        found = codec.encode_all([w[1:] for w in words])
+        assert [f.tolist() for f in found] == [list(codec.stream([w])) for w in words]
+
+
 def test_stream_finds_the_best_scores():
     codec = PieceCodec(read_model(), by_rank=False)
     codec.id_of = {"a": 0, "b": 1, "ab": 2, "ba": 3, "aba": 4}
@@ -173,6 +216,25 @@ def test_page_text_beside_the_largest_section(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Title {i} Lead {i}" + f" Entry {i}" * 20 for i in range(6)}
 
 
+def test_page_text_with_ids_of_their_own(spark):
+    def page(i):
+        return (
+            f"<body><div id='top-{i}'><ul><li>Home<li>About</ul></div><div id='post-{i}' class='entry n{i}'><h1>Title {i}</h1>"
+            f"<p>{f'Entry {i} ' * 20}</p></div><div id='end-{i}'>All rights reserved</div></body>"
+        )
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(30)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}" + f" Entry {i}" * 20 for i in range(30)}
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a", "<a x='", "<!", "<p title=\"", "</a '\""])
+def test_broken_tags_take_no_longer(broken):
+    started = time.monotonic()
+    parse_page("<p>Story</p>" + broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - started < 10
+
+
 @pytest.mark.parametrize(
     "page",
     [
