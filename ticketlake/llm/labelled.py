@@ -42,9 +42,10 @@ def training_sample(
         .select("doc_id", "label", F.xxhash64("doc_id").alias("_turn"))
     )
     counts = known.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    # One row of counts for each class goes to every task, so that a frequent class stays spread.
     # Twice as many rows as needed pass by the place of their hash, so only few are left to rank.
     place = F.col("_turn") / F.lit(2.0**64) + 0.5
-    few = known.join(counts, "label").filter(place * F.col("size") <= 2 * per_class + 50)
+    few = known.join(F.broadcast(counts), "label").filter(place * F.col("size") <= 2 * per_class + 50)
     turn = F.row_number().over(Window.partitionBy("label").orderBy("_turn", "doc_id"))
     chosen = few.withColumn("_nth", turn).filter(F.col("_nth") <= per_class).select("doc_id", "label", "size")
     # At most per_class ids of each class: small enough to send to every task.
