@@ -21,6 +21,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -93,6 +94,13 @@ def _name(tag: str, names: list[tuple[str, str]]) -> str:
     return " ".join(" ".join([tag, *words]).split())
 
 
+@lru_cache(maxsize=1 << 12)
+def _read_names(tag: str, attributes: str) -> tuple[str, bool]:
+    """Name of an element, and whether it is an aside; most tags of a site are repeated."""
+    names = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(attributes)]
+    return _name(tag, names), _is_aside(tag, " ".join(v for _, v in names))
+
+
 def parse_page(page: str) -> Element:
     """Elements and texts of a page; broken nesting is mended the way browsers do."""
     root = Element("", "", False)
@@ -123,8 +131,8 @@ def parse_page(page: str) -> Element:
                     break
                 if stack[depth].tag not in INLINE_TAGS:
                     break
-        names = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(found[3])]
-        element = Element(tag, _name(tag, names), _is_aside(tag, " ".join(v for _, v in names)))
+        read = _read_names if len(found[3]) <= 200 else _read_names.__wrapped__
+        element = Element(tag, *read(tag, found[3]))
         holder = stack[-1]
         if len(stack) >= DEEPEST and tag not in VOID_TAGS and (holder.aside or not element.aside):
             # Too deep for an element of its own: what it holds goes to the one around it.
