@@ -6,9 +6,11 @@ import random
 import numpy as np
 import pytest
 
+from ticketlake.llm import nearcopies
 from ticketlake.llm.components import connected_components
 from ticketlake.llm.exact import mark_exact_duplicates, radix_groups
-from ticketlake.llm.nearcopies import mark_near_duplicates
+from ticketlake.llm.frames import working_tables
+from ticketlake.llm.nearcopies import BANDS, mark_near_duplicates
 from ticketlake.llm.neighbours import link_vectors
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -71,6 +73,26 @@ def test_near_duplicates_among_texts_that_share_a_passage(spark):
     assert {r.doc_id: (r.group_id, r.group_rows) for r in found} == {i: (i - i % 2, 2) for i in range(160)}
 
 
+def test_tables_of_near_duplicates_grow_with_the_texts(spark):
+    # All texts are candidates of each other and hardly any are near duplicates.
+    passage, folders = words(5, 600), []
+    texts = [" ".join([*passage, *words(1000 + i // 2, 30), *words(2000 + i, 42)]) for i in range(160)]
+    with working_tables(folders):
+        mark_near_duplicates(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA))
+    assert folders and max(spark.read.parquet(f).count() for f in folders) <= 160 * BANDS
+
+
+def test_near_duplicates_that_meet_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(nearcopies, "PIECE_BYTES", 150_000)
+    passage = words(5, 600)
+    texts = [" ".join([*passage, *words(1000 + i // 2, 30), *words(2000 + i, 42)]) for i in range(100)]
+    # A group that fills pieces of its own, in the same places as the others.
+    texts += [" ".join([*passage, *words(3000, 68), *words(4000 + i, 4)]) for i in range(60)]
+    found = mark_near_duplicates(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    pairs = {i: (i - i % 2, 2) for i in range(100)}
+    assert {r.doc_id: (r.group_id, r.group_rows) for r in found} == pairs | {i: (100, 60) for i in range(100, 160)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

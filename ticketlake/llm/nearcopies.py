@@ -7,12 +7,11 @@ probability equal to their weighted Jaccard similarity.  Texts that agree on
 all samples of a band become candidates, and the similarity of candidates is
 then computed from their whole texts.
 
-Texts with the same shingles are folded into one first.  A bucket of
-candidates is then compared in two steps.  Leaders are chosen in it, one after
-the other, until every text resembles a leader, and pairs with a leader are
-compared.  Buckets of any size are worked off in pieces, whose leaders meet
-again in the next pass.  The links confirmed so far join most near duplicates;
-the second step compares all pairs of a bucket that they do not join.
+Texts with the same shingles are folded into one first.  The others are sent to
+where their candidates are and compared there, leaving out pairs that earlier
+links join, so that what comes out grows with the texts and not with their
+pairs.  Candidates that are too many for a task meet in pieces; the links found
+in them join most near duplicates, and what they do not join meets again.
 """
 
 from __future__ import annotations
@@ -22,8 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import LOWER, text_blocks, whole_runs, word_spans
@@ -35,15 +33,12 @@ SHINGLE, SIMILAR = 5, 0.8
 #: Samples are grouped into bands; a pair at the threshold shares one with a chance of 99 %.
 BANDS, BAND_SAMPLES = 10, 4
 SAMPLES = BANDS * BAND_SAMPLES
-#: Share of equal samples from which a pair is worth comparing exactly, and
-#: from which a text needs no leader of its own.
-MAYBE, SURELY = 0.55, 0.8
+#: Share of equal samples from which a pair is worth comparing exactly.
+MAYBE = 0.55
 #: Document frequencies are counted in this many hashed places, at any corpus size.
 PLACE_BITS = 16
-#: Rows of a bucket that are worked off at a time in the first pass.
-PIECE_ROWS = 2048
-#: Rows of a block when all pairs of a bucket are compared.
-BLOCK = 512
+#: Bytes of candidates that are compared at a time, and what a text counts beside its own.
+PIECE_BYTES, ROW_BYTES = 4 << 20, 1 << 10
 #: Words that are hashed at a time.
 WORDS = 1 << 17
 
@@ -167,9 +162,10 @@ def weighted_samples(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, d
 
 
 def _sketches(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``(key, samples, content, bands)`` of every text that has a word.
+    """``(key, samples, content, bands, load)`` of every text that has a word.
 
-    ``content`` is a hash of all shingles and their counts.
+    ``content`` is a hash of all shingles and their counts, ``load`` the bytes
+    that the text takes in a comparison.
     """
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
@@ -194,210 +190,156 @@ def _sketches(texts: DataFrame, weights: np.ndarray) -> DataFrame:
                 )
                 raw = [s.tobytes() for s in samples[some]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[done + some]), pa.array(raw, pa.binary()), pa.array(content.view(np.int64)), lists],
-                    ["key", "samples", "content", "bands"],
+                    [
+                        pa.array(keys[done + some]),
+                        pa.array(raw, pa.binary()),
+                        pa.array(content.view(np.int64)),
+                        lists,
+                        pa.array(np.diff(at)[some] + ROW_BYTES),
+                    ],
+                    ["key", "samples", "content", "bands", "load"],
                 )
                 done += len(at) - 1
 
-    return texts.mapInArrow(sketch, "key long, samples binary, content long, bands array<long>")
+    return texts.mapInArrow(sketch, "key long, samples binary, content long, bands array<long>, load long")
 
 
-def _lead(samples: np.ndarray) -> tuple[list[int], list[tuple[int, np.ndarray]]]:
-    """Leaders of a piece of a bucket, and for each the later rows it may resemble."""
-    alone, leaders, pairs = np.ones(len(samples), dtype=bool), [], []
-    for i in range(len(samples)):
-        if alone[i]:
-            alike = (samples == samples[i]).mean(axis=1)
-            leaders.append(i)
-            alone &= alike < SURELY
-            # Rows before this one that lead themselves have already been compared with it.
-            alike[leaders] = 0
-            pairs.append((i, np.flatnonzero(alike >= MAYBE)))
-            pairs += [(j, np.array([i])) for j in leaders[:-1] if (samples[j] == samples[i]).mean() >= MAYBE]
-    return leaders, pairs
+def _meeting_places(sketches: DataFrame) -> DataFrame:
+    """``(key, place)``: texts that agree on a band share a place.
 
+    A place is the smallest key of a bucket.  Near duplicates mostly have the
+    same one in all their buckets, so few texts go to more than a few places.
+    """
+    banded = sketches.select("key", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.min("key").alias("place"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return banded.join(shared, "bucket").select("key", "place").distinct()
 
-def _bucket_pass(rows: DataFrame, piece_rows: int) -> DataFrame:
-    """Candidate pairs ``(a, b)`` of rows in order of their bucket.
 
-    Leaders of buckets that may go on in another piece come with ``b`` null,
-    their bucket and the number of their piece.
-    """
+def _joining_pairs(
+    texts: pa.ChunkedArray, samples: np.ndarray, group: np.ndarray, side: np.ndarray, edges: np.ndarray, weights: np.ndarray
+) -> tuple[list[int], list[int]]:
+    """Pairs of near duplicates that join all rows which belong together between two ``edges``.
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, number = None, TaskContext.get().partitionId() << 32
-        for batch in batches:
-            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            while held.num_rows > piece_rows:
-                bucket = np.asarray(held["bucket"])
-                # End the piece between two buckets, unless one bucket fills it.
-                cut = int(np.searchsorted(bucket[:piece_rows], bucket[piece_rows - 1]))
-                cut = cut or piece_rows
-                yield piece(held.slice(0, cut), number)
-                held, number = held.slice(cut), number + 1
-        if held is not None and held.num_rows:
-            yield piece(held, number)
-
-    def piece(rows: pa.Table, number: int) -> pa.RecordBatch:
-        bucket, keys = np.asarray(rows["bucket"]), np.asarray(rows["key"])
-        samples = np.frombuffer(b"".join(rows["samples"].to_pylist()), np.uint32).reshape(-1, SAMPLES)
-        edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
-        a, b, open_bucket = [], [], []
-        for start, end in zip(edges, edges[1:]):
-            # The outermost buckets of a piece may go on in the neighbouring one.
-            whole = not (start == 0 or end == len(bucket))
-            if end - start == 1 and whole:
+    Rows of one ``group`` are joined already.  Rows of the same ``side`` are
+    not compared with each other, except on side 0.
+    """
+    doc, shingle, amount, done = [], [], [], 0
+    for data, at in text_blocks(texts):
+        owner, found, count = _shingles(data, at)
+        doc.append(owner + done)
+        shingle.append(found)
+        amount.append(count * weights[_place(found)].astype(np.float64))
+        done += len(at) - 1
+    doc, amount = np.concatenate(doc), np.concatenate(amount)
+    different, shingle = np.unique(np.concatenate(shingle), return_inverse=True)
+    first = np.searchsorted(doc, np.arange(len(samples) + 1))
+    total = np.bincount(doc, weights=amount, minlength=len(samples))
+    group, own, a, b = group.copy(), np.zeros(len(different)), [], []
+    for start, end in zip(edges, edges[1:]):
+        for i in range(start, end - 1):
+            apart = group[i + 1 : end] != group[i]
+            if side[i]:
+                apart &= side[i + 1 : end] != side[i]
+            others = i + 1 + np.flatnonzero(apart)
+            others = others[(samples[others] == samples[i]).sum(axis=1) >= MAYBE * SAMPLES]
+            if not len(others):
                 continue
-            leaders, pairs = _lead(samples[start:end])
-            for i, others in pairs:
-                a += [keys[start + i]] * len(others)
-                b += keys[start + others].tolist()
-                open_bucket += [None] * len(others)
-            if not whole:
-                a += keys[start + np.array(leaders)].tolist()
-                b += [None] * len(leaders)
-                open_bucket += [bucket[start]] * len(leaders)
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array(x, pa.int64()) for x in (a, b, open_bucket)), pa.array([number] * len(a), pa.int64())],
-            ["a", "b", "bucket", "piece"],
-        )
+            mine = slice(first[i], first[i + 1])
+            own[shingle[mine]] = amount[mine]
+            length = first[others + 1] - first[others]
+            begin = np.cumsum(length) - length
+            at = np.arange(length.sum()) + np.repeat(first[others] - begin, length)
+            common = np.add.reduceat(np.minimum(own[shingle[at]], amount[at]), begin)
+            own[shingle[mine]] = 0
+            alike = others[common / (total[i] + total[others] - common) >= SIMILAR]
+            # One link joins a whole group.
+            joined, one = np.unique(group[alike], return_index=True)
+            a += [i] * len(one)
+            b += alike[one].tolist()
+            here = group[start:end]
+            here[np.isin(here, joined)] = group[i]
+    return a, b
+
+
+def _links(met: DataFrame, sketches: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Links ``(a, b)`` among the rows of each meeting of ``met(meeting, key, component, side)``.
+
+    Whole texts are compared where they meet; only links leave the task, fewer
+    than a meeting has rows.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches, "meeting", 1):
+            meeting = np.asarray(rows["meeting"])
+            edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
+            load = np.concatenate([[0], np.cumsum(np.asarray(rows["load"]))])[edges]
+            done = 0
+            while done < len(edges) - 1:
+                # Small meetings are read together.
+                last = max(done + 1, int(np.searchsorted(load, load[done] + PIECE_BYTES, "right")) - 1)
+                part, inner = rows.slice(edges[done], edges[last] - edges[done]), edges[done : last + 1] - edges[done]
+                samples = np.frombuffer(b"".join(part["samples"].to_pylist()), np.uint32).reshape(-1, SAMPLES)
+                keys, group, side = (np.asarray(part[c]) for c in ("key", "component", "side"))
+                a, b = _joining_pairs(part["text"], samples, group, side, inner, shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[a], pa.int64()), pa.array(keys[b], pa.int64())], ["a", "b"])
+                done = last
+
+    rows = met.join(sketches.select("key", "samples", "load"), "key").join(texts, "key")
+    rows = rows.select("meeting", "key", "component", "side", "load", "samples", "text")
+    rows = rows.repartition(shuffle_partitions(texts), "meeting").sortWithinPartitions("meeting")
+    return rows.mapInArrow(compare, "a long, b long")
+
+
+def _pieces(load: Column) -> Column:
+    return F.ceil(load / PIECE_BYTES).cast("int")
+
+
+def _first_meetings(places: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Texts of a place meet in pieces that fit a task; the text that names the place is in all of them."""
+    dealt = F.array(F.pmod(F.xxhash64("key"), F.col("pieces")).cast("int"))
+    dealt = F.when(F.col("key") == F.col("place"), F.sequence(F.lit(0), F.col("pieces") - 1)).otherwise(dealt)
+    rows = places.join(sizes, "place").select("key", "place", F.explode(dealt).alias("piece"))
+    return rows.select(
+        F.xxhash64("place", "piece").alias("meeting"), "key", F.col("key").alias("component"), F.lit(0).alias("side")
+    )
 
-    ordered = rows.sortWithinPartitions("bucket", "key").select("bucket", "key", "samples")
-    return ordered.mapInArrow(work, "a long, b long, bucket long, piece long")
 
+def _later_meetings(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """Meetings of all texts of a place that lie in different groups.
 
-def _buckets(sketches: DataFrame) -> DataFrame:
-    """``(key, bucket)`` of the buckets that more than one text falls into."""
-    banded = sketches.select("key", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    return banded.join(shared, "bucket").select("key", "bucket")
-
-
-def _leader_pairs(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of texts and the leaders they may resemble."""
-    rows = buckets.join(sketches.select("key", "samples"), "key")
-    # By range first, so that a bucket of any size is spread over many tasks.
-    tasks = shuffle_partitions(sketches)
-    rows, size, found = rows.repartitionByRange(tasks, "bucket", "key"), PIECE_ROWS, None
-    while True:
-        passed = materialized(_bucket_pass(rows, size), "near-copies-pass")
-        pairs = passed.filter("b is not null").select("a", "b")
-        found = pairs if found is None else found.unionByName(pairs)
-        # The leaders of buckets that were really cut meet in larger pieces.
-        leaders = passed.filter("b is null").select("bucket", F.col("a").alias("key"), "piece")
-        cut = leaders.groupBy("bucket").agg(F.min("piece").alias("p"), F.max("piece").alias("q")).filter("p < q")
-        left = leaders.join(cut.select("bucket"), "bucket").select("bucket", "key")
-        if left.isEmpty():
-            break
-        rows = left.join(sketches.select("key", "samples"), "key").repartition(tasks, "bucket")
-        size *= 4
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
-
-
-def _unjoined_pairs(buckets: DataFrame, sketches: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of a bucket that may be similar and lie in different groups.
-
-    Rows of a bucket are dealt into blocks, and blocks are compared with each
-    other.  A group that fills blocks has its own, which need not meet.
+    Texts are dealt into blocks, and blocks meet each other.  A group that
+    fills blocks has its own, which need not meet.
     """
-    grouped = buckets.join(groups.withColumnRenamed("id", "key"), "key", "left")
+    grouped = places.join(groups.withColumnRenamed("id", "key"), "key", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "key"))
-    parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    large = F.col("n") >= BLOCK
-    mixed = parts.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum(F.when(~large, F.col("n"))), F.lit(0)).alias("rest")
+    parts = grouped.groupBy("place", "component").agg(F.sum("load").alias("size"))
+    large = F.col("size") >= PIECE_BYTES
+    mixed = parts.groupBy("place").agg(
+        F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum(F.when(~large, F.col("size"))), F.lit(0)).alias("rest")
     )
     # The blocks of a part: its own if it is large, else those that small parts share.
-    dealt = parts.join(mixed.filter("groups > 1"), "bucket").select(
-        "bucket",
+    dealt = parts.join(mixed.filter("groups > 1"), "place").select(
+        "place",
         "component",
-        F.when(large, F.col("component")).alias("owner"),
-        F.ceil(F.when(large, F.col("n")).otherwise(F.col("rest")) / BLOCK).cast("int").alias("blocks"),
+        F.when(large, F.col("component")).otherwise(F.lit(-1)).alias("owner"),
+        _pieces(F.when(large, F.col("size")).otherwise(F.col("rest"))).alias("blocks"),
     )
-    block = F.struct(F.coalesce("owner", F.lit(-1)).alias("owner"), F.pmod(F.xxhash64("key"), F.col("blocks")).alias("part"))
-    rows = grouped.join(dealt, ["bucket", "component"]).select("key", "bucket", "component", block.alias("block"))
+    block = F.struct("owner", F.pmod(F.xxhash64("key"), F.col("blocks")).alias("part"))
+    rows = grouped.join(dealt, ["place", "component"]).select("key", "place", "component", block.alias("block"))
     rows = materialized(rows, "near-copies-blocks")
-    blocks = rows.select("bucket", "block").distinct()
+    blocks = rows.select("place", "block").distinct()
     meetings = (
-        blocks.join(blocks.select("bucket", F.col("block").alias("other")), "bucket")
+        blocks.join(blocks.select("place", F.col("block").alias("other")), "place")
         .filter("block.owner = -1 or block.owner != other.owner")
         .select(
-            "bucket",
+            "place",
             "block",
-            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-            (F.col("block") <= F.col("other")).alias("first"),
-            (F.col("block") >= F.col("other")).alias("second"),
+            F.xxhash64("place", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+            F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
         )
     )
-    met = rows.join(meetings, ["bucket", "block"]).join(sketches.select("key", "samples"), "key")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_runs(batches, "meeting", 4 * BLOCK):
-            meeting, keys, group = (np.asarray(rows[c]) for c in ("meeting", "key", "component"))
-            first, second = np.asarray(rows["first"]), np.asarray(rows["second"])
-            samples = np.frombuffer(b"".join(rows["samples"].to_pylist()), np.uint32).reshape(-1, SAMPLES)
-            edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
-            a, b = [], []
-            for start, end in zip(edges, edges[1:]):
-                x, y = start + np.flatnonzero(first[start:end]), start + np.flatnonzero(second[start:end])
-                equal = np.zeros((len(x), len(y)), np.uint8)
-                for k in range(SAMPLES):
-                    equal += samples[x, k][:, None] == samples[y, k]
-                i, j = np.nonzero((equal >= MAYBE * SAMPLES) & (group[x][:, None] != group[y]))
-                a.append(keys[x[i]])
-                b.append(keys[y[j]])
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-
-    ordered = met.select("meeting", "key", "component", "first", "second", "samples")
-    ordered = ordered.repartition(shuffle_partitions(sketches), "meeting").sortWithinPartitions("meeting")
-    found = ordered.mapInArrow(compare, "a long, b long")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Similarity of the texts of two columns, row by row; 0 if one has no words."""
-    both = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())])
-    rows = len(left)
-    pair, side_shingle, amount, done = [], [], [], 0
-    for data, at in text_blocks(both):
-        doc, shingle, count = _shingles(data, at)
-        pair.append((doc + done) % rows)
-        side_shingle.append(shingle)
-        amount.append(np.where(doc + done < rows, 1, -1) * count * weights[_place(shingle)])
-        done += len(at) - 1
-    if not pair:
-        return np.zeros(rows)
-    keys = (np.concatenate(pair).astype(np.uint64) << _ID_BITS) | np.concatenate(side_shingle)
-    amount = np.concatenate(amount).astype(np.float64)
-    order = np.argsort(keys, kind="stable")
-    keys, amount = keys[order], amount[order]
-    twice = np.flatnonzero(keys[1:] == keys[:-1])
-    owner = (keys >> _ID_BITS).astype(np.int64)
-    total = np.bincount(owner, weights=np.abs(amount), minlength=rows)
-    common = np.minimum(np.abs(amount[twice]), np.abs(amount[twice + 1]))
-    common = np.bincount(owner[twice], weights=common, minlength=rows)
-    return common / np.maximum(total - common, 1e-12)
-
-
-def _links(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The pairs whose whole texts are similar enough."""
-    shared = texts.sparkSession.sparkContext.broadcast(weights)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = materialized(texts.join(wanted, "key"), "near-copies-texts")
-    joined = pairs.join(wanted.select(F.col("key").alias("a"), F.col("text").alias("left")), "a").join(
-        wanted.select(F.col("key").alias("b"), F.col("text").alias("right")), "b"
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # A few rows at a time: texts may be long.
-            for i in range(0, batch.num_rows, 512):
-                part = batch.slice(i, 512)
-                alike = weighted_jaccard(part.column(2), part.column(3), shared.value) >= SIMILAR
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(alike))
-
-    return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return rows.join(meetings, ["place", "block"]).select("meeting", "key", "component", "side")
 
 
 def _near_groups(texts: DataFrame) -> DataFrame:
@@ -406,14 +348,20 @@ def _near_groups(texts: DataFrame) -> DataFrame:
     sketches = materialized(_sketches(texts, weights), "near-copies-sketches")
     same = sketches.groupBy("content", "samples").agg(F.min("key").alias("b"))
     same = materialized(sketches.join(same, ["content", "samples"]).select(F.col("key").alias("a"), "b"), "near-copies-same")
-    sketches = sketches.join(same.filter("a = b").select(F.col("a").alias("key")), "key", "left_semi")
-    buckets = materialized(_buckets(sketches), "near-copies-buckets")
-    compared = materialized(_leader_pairs(buckets, sketches), "near-copies-pairs")
-    links = materialized(_links(compared, texts, weights), "near-copies-links")
-    pairs = _unjoined_pairs(buckets, sketches, connected_components(links))
-    pairs = materialized(pairs.join(compared, ["a", "b"], "left_anti"), "near-copies-pairs")
-    links = links.unionByName(_links(pairs, texts, weights))
-    return connected_components(links.unionByName(same.filter("a != b")))
+    copies = same.filter("a != b")
+    sketches = sketches.join(copies.select(F.col("a").alias("key")), "key", "left_anti")
+    places = materialized(_meeting_places(sketches), "near-copies-places")
+    sizes = places.join(sketches.select("key", "load"), "key").groupBy("place").agg(_pieces(F.sum("load")).alias("pieces"))
+    sizes = materialized(sizes, "near-copies-sizes")
+    met = materialized(_first_meetings(places, sizes), "near-copies-meetings")
+    links = materialized(_links(met, sketches, texts, weights), "near-copies-links")
+    cut = sizes.filter("pieces > 1").select("place")
+    if not cut.isEmpty():
+        # Texts of different pieces have only met through the one that names their place.
+        places = places.join(cut, "place").join(sketches.select("key", "load"), "key")
+        met = materialized(_later_meetings(places, connected_components(links)), "near-copies-meetings")
+        links = links.unionByName(materialized(_links(met, sketches, texts, weights), "near-copies-links"))
+    return connected_components(links.unionByName(copies))
 
 
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
