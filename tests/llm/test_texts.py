@@ -186,6 +186,19 @@ def test_mixing(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_mixing_leaves_texts_where_they_are(spark):
+    rows = [(i, f"text {i}", "abcd"[i % 4], None) for i in range(8000)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # Room for a table of sources, not for one of documents.
+    spark.conf.set(threshold, "20000")
+    try:
+        plan = mix_sources(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning" not in plan
+
+
 def test_page_text(spark):
     def page(i, extra=""):
         story = "".join(f"<p>Story {i} part {j} &amp; <b>mo</b>re<br>text" for j in range(i % 3 + 1))

@@ -72,7 +72,7 @@ def mix_sources(
     ``doc_id``, so reruns agree; rows that repeat an id are told apart by size,
     and if that is the same too, it doesn't matter which comes first.
     """
-    # Texts are written once; all queueing is done with a few numbers per document.
+    # Texts are written once and never dealt out again; queueing is done with a few numbers per document.
     size = F.coalesce(F.regexp_count(F.col("row.text"), F.lit(WORD)), F.lit(0)).cast("long")
     rows = materialized(
         packed(docs).select("row", F.monotonically_increasing_id().alias("key"), size.alias("size")), "mixing-rows"
@@ -106,24 +106,35 @@ def mix_sources(
         sliced.withColumn("within", F.sum("size").over(in_slice))
         .join(slices, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slice") == F.col("_slice")))
         .withColumn("sent", F.col("before") + F.col("within"))
-        .select("key", "size", "source_size", "target", "sent")
+        .select("source", _place(F.col("turn"), F.col("doc_id")).alias("place"), "size", "source_size", "target", "sent")
     )
     queued = materialized(queued, "mixing-queues")
     words = targets.agg(F.sum("target")).first()[0] or 0.0
     last = _last_finish(queued, words, count, repeats)
-    times = sum(F.when(_finish(i) <= F.lit(last), 1).otherwise(0) for i in range(repeats))
-    taken = queued.select("key", "source_size", "target", (F.col("size") * times).alias("taken"))
+    # Whatever a queue gives is its front, so the last place given tells for each text whether it is in.
+    given = [F.max(F.when(_finish(i) <= F.lit(last), F.col("place"))).alias(f"last_{i}") for i in range(repeats)]
+    fronts = queued.groupBy(F.col("source").alias("_source")).agg(
+        F.first("source_size").alias("source_size"), F.first("target").alias("target"), *given
+    )
+    fronts = materialized(fronts, "mixing-fronts")
+    place = _place(F.xxhash64("row.doc_id"), F.col("row.doc_id"))
+    times = sum(F.when(place <= F.col(f"last_{i}"), 1).otherwise(0) for i in range(repeats))
     return unpacked(
-        rows.join(taken, "key"),
+        rows.join(fronts, F.col("row.source").eqNullSafe(F.col("_source"))),
         {
             "size": F.col("size"),
             "source_size": F.col("source_size"),
             "target": F.col("target"),
-            "taken": F.col("taken"),
+            "taken": F.col("size") * times,
         },
     )
 
 
+def _place(turn: Column, doc_id: Column) -> Column:
+    """Place of a document in the queue of its source."""
+    return F.struct(turn.alias("turn"), doc_id.alias("doc_id"), "size", "key")
+
+
 def _finish(turn: int) -> Column:
     """Virtual finish time of a document when its queue runs for the ``turn``-th time after the first."""
     return F.when(F.col("target") > 0, (F.col("sent") + F.col("source_size") * turn) / F.col("target"))
