@@ -194,11 +194,15 @@ def ticket_dossier(t: Tables) -> DataFrame:
     authors = t.users.select(
         F.col("id").alias("user_id"), F.col("name").alias("author_name"), F.col("role").alias("author_role")
     )
+    changers = t.users.select(F.col("id").alias("changed_by"), F.col("name").alias("changed_by_name"))
     comment_fields = ["comment_id", "user_id", "author_name", "author_role", "content", "is_internal", "created_at"]
+    named = t.with_(
+        comments=t.comments.join(authors, "user_id", "inner"),
+        status_history=t.status_history.join(changers, "changed_by", "inner"),
+    )
     comments = (
-        t.comments_once()
-        .select(F.col("id").alias("comment_id"), "ticket_id", "user_id", "content", "is_internal", "created_at")
-        .join(authors, "user_id", "inner")
+        named.comments_once("ticket_id")
+        .withColumnRenamed("id", "comment_id")
         .groupBy("ticket_id")
         .agg(
             F.array_sort(
@@ -208,13 +212,10 @@ def ticket_dossier(t: Tables) -> DataFrame:
         )
         .select("ticket_id", F.transform("_c", lambda x: x["v"]).alias("comments"))
     )
-    changers = t.users.select(F.col("id").alias("changed_by"), F.col("name").alias("changed_by_name"))
     history_fields = ["history_id", "event_type", "old_value", "new_value", "change_text", "changed_by_name", "changed_at"]
     history = (
-        t.history_once()
-        .select(F.col("id").alias("history_id"), "ticket_id", "event_type", "old_value", "new_value", "changed_by",
-                "changed_at")
-        .join(changers, "changed_by", "inner")
+        named.history_once("ticket_id")
+        .withColumnRenamed("id", "history_id")
         .withColumn("change_text", views.change_text(F.col("event_type"), F.col("old_value"), F.col("new_value")))
         .groupBy("ticket_id")
         .agg(
