@@ -9,7 +9,7 @@ import random
 import pytest
 
 from small_service import march
-from ticketlake.functions.chains import Chains
+from ticketlake.functions.chains import WHOLE, Chains
 from ticketlake.operators import history
 from ticketlake.sources import schemas
 
@@ -84,6 +84,17 @@ def test_chains_with_a_hot_group(spark):
         assert r.total == sum(at for at, _ in group if at <= r.at)
 
 
+def test_only_long_groups_are_cut(spark):
+    rows = [(i % 300 + 2 if i % 5 else 1, i, i) for i in range(3000)]
+    laid = Chains(["k"], ["at"]).lay_out(spark.createDataFrame(rows, "k long, at long, v long"))
+    pieces = {}
+    for r in laid.collect():
+        pieces.setdefault(r.k, set()).add(r._piece)
+    assert len(pieces[1]) > 4 and WHOLE not in pieces[1]
+    # Each of the others holds a 300th of the rows; a few may count as frequent.
+    assert sum(found == {WHOLE} for found in pieces.values()) > 200
+
+
 def test_empty_tables(spark, tables):
     empty = tables.with_(**{n: spark.createDataFrame([], schemas.TABLE_SCHEMAS[n]) for n in schemas.CORE_TABLES})
     assert history.backlog_by_day(empty, "2026-03-21 12:00:00").count() == 0

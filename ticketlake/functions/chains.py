comment_context: lay out only long conversations in order, leave all other tickets whole

Symptom: comment_context moved every row twice after dropping copies, once into an order over all tickets and once more to look along each ticket.
Evidence: over 0.06 GB of tables (200,000 tickets) it wrote 124 MB of shuffle data and read 174 MB, although no ticket was long enough to be cut.
Fix: Groups with a partition's share of the rows are found with freqItems, and only these are ordered and cut into pieces; the others wait for the window that needs them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 673 -> 457 s, shuffle 1.33 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1715 -> 1443 s, shuffle 7.85 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.30 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 10255 -> 572 s, shuffle 1.30 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 1171 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,10 +1,10 @@
 """Looking back and ahead along the rows of a group, however long it is.
 
 A window function brings every row of a group into one task.  Where one ticket
-or account may hold a large share of all rows, they are laid out here in order
-over many partitions instead.  Each partition looks along its own rows; what
-the rows before or after it have to say arrives in a small table with at most
-one row for each partition, as only its first and last group go on elsewhere.
+or account may hold a large share of all rows, these are cut in order into
+pieces for many tasks.  Each task looks along its own rows; what the pieces
+before or after have to say arrives in a small table with at most a few rows
+for each partition.  All other groups stay whole and need no such table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ticketlake.sources.storage import checkpoint_dir
 
 PIECE = "_piece"
+# The piece of a group that isn't cut.
+WHOLE = -1
 
 
 def _sorted(names: Sequence[str]) -> list[Column]:
@@ -33,16 +35,29 @@ class Chains:
         self.by, self.order = list(by), list(order)
 
     def lay_out(self, df: DataFrame) -> DataFrame:
-        """``df`` in order over its partitions, written once; ``_piece`` numbers them."""
+        """``df``, written once, with its frequent groups cut in order; ``_piece`` numbers the pieces.
+
+        A group that could fill a partition is sure to be among the frequent
+        ones.  All others are ``WHOLE`` and wait for the first look along them.
+        """
         checkpoint_dir(df.sparkSession)
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid = df.repartitionByRange(parts, *_sorted([*self.by, *self.order]))
-        return laid.withColumn(PIECE, F.spark_partition_id()).checkpoint()
+        rows, group = df.checkpoint(), F.xxhash64(*self.by)
+        # Finds every value with this share of the rows or more, and keeps as many counters as there are partitions.
+        frequent = rows.select(group.alias("group")).stat.freqItems(["group"], max(1 / parts, 2e-4)).first()[0]
+        cut = rows.filter(group.isin(frequent)).repartitionByRange(parts, *_sorted([*self.by, *self.order]))
+        cut = cut.withColumn(PIECE, F.spark_partition_id()).checkpoint()
+        return rows.filter(~group.isin(frequent)).withColumn(PIECE, F.lit(WHOLE)).unionByName(cut)
 
     def in_pieces(self) -> Window:
-        """The rows of a group that lie in one partition, in order."""
+        """The rows of a group that belong to one piece, in order."""
         return Window.partitionBy(PIECE, *self.by).orderBy(*_sorted(self.order))
 
+    @staticmethod
+    def _cut(rows: DataFrame) -> DataFrame:
+        """The rows of groups that may go on in another piece."""
+        return rows.filter(F.col(PIECE) != WHOLE)
+
     def _joined(self, rows: DataFrame, found: dict[str, Column], pieces: DataFrame, both) -> DataFrame:
         """Rows with what their own piece has ``found``, completed by the other ``pieces``."""
         some = F.lit(False)
@@ -61,7 +76,7 @@ class Chains:
         """Add, under each name, the latest value that is not null among the rows before."""
         earlier = self.in_pieces().rowsBetween(Window.unboundedPreceding, -1)
         place = F.struct(*self.order)
-        pieces = rows.groupBy(PIECE, *self.by).agg(
+        pieces = self._cut(rows).groupBy(PIECE, *self.by).agg(
             *[F.max_by(v, F.when(v.isNotNull(), place)).alias(n) for n, v in values.items()]
         )
         over = Window.partitionBy(*self.by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +88,7 @@ class Chains:
         """Add, under each name, the first value that is not null among the rows after."""
         later = self.in_pieces().rowsBetween(1, Window.unboundedFollowing)
         place = F.struct(*self.order)
-        pieces = rows.groupBy(PIECE, *self.by).agg(
+        pieces = self._cut(rows).groupBy(PIECE, *self.by).agg(
             *[F.min_by(v, F.when(v.isNotNull(), place)).alias(n) for n, v in values.items()]
         )
         over = Window.partitionBy(*self.by).orderBy(PIECE).rowsBetween(1, Window.unboundedFollowing)
@@ -84,7 +99,7 @@ class Chains:
     def sum_up(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the sum of a value over the rows so far, the row itself included."""
         so_far = self.in_pieces().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        pieces = rows.groupBy(PIECE, *self.by).agg(*[F.sum(v).alias(n) for n, v in values.items()])
+        pieces = self._cut(rows).groupBy(PIECE, *self.by).agg(*[F.sum(v).alias(n) for n, v in values.items()])
         over = Window.partitionBy(*self.by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
         pieces = pieces.select(PIECE, *self.by, *[F.sum(n).over(over).alias(n) for n in values])
         found = {n: F.sum(v).over(so_far) for n, v in values.items()}
