@@ -95,6 +95,15 @@ def test_only_long_groups_are_cut(spark):
     assert sum(found == {WHOLE} for found in pieces.values()) > 200
 
 
+def test_looking_ahead_takes_one_pass(spark):
+    chains = Chains(["k"], ["at"])
+    laid = chains.lay_out(spark.createDataFrame([(i % 300, i, i) for i in range(3000)], "k long, at long, v long"))
+    plan = chains.look_ahead(laid, after=laid.v)._jdf.queryExecution().optimizedPlan().toString()
+    # A frame from each row to the last would be read anew for every row.
+    along = [line for line in plan.splitlines() if "Window" in line and "at#" in line]
+    assert along and not any("unboundedfollowing" in line for line in along)
+
+
 def test_empty_tables(spark, tables):
     empty = tables.with_(**{n: spark.createDataFrame([], schemas.TABLE_SCHEMAS[n]) for n in schemas.CORE_TABLES})
     assert history.backlog_by_day(empty, "2026-03-21 12:00:00").count() == 0

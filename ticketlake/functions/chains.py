comment_context: look ahead along a ticket in one pass

Symptom: comment_context took time with the square of a ticket's length, as the frame from each row to the last was read anew for every row.
Evidence: with a fifth of 775,000 comments and 722,000 log rows on one ticket, it took 358 CPU seconds, nearly all in the last stage.
Fix: The next value that is not null is found with LEAD ... IGNORE NULLS over the same order, which needs no further sort.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 673 -> 457 s, shuffle 1.33 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1715 -> 1443 s, shuffle 7.85 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.30 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 10255 -> 572 s, shuffle 1.30 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 1171 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -70,7 +70,7 @@ class Chains:
         for c in (PIECE, *self.by):
             same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
         joined = rows.withColumns(found).join(F.broadcast(elsewhere), same, "left")
-        return joined.select(*rows.columns, *[both(F.col(n), F.col(f"_far_{n}")).alias(n) for n in found])
+        return joined.select(*[c for c in rows.columns if c not in found], *[both(F.col(n), F.col(f"_far_{n}")).alias(n) for n in found])
 
     def look_back(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the latest value that is not null among the rows before."""
@@ -86,15 +86,15 @@ class Chains:
 
     def look_ahead(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the first value that is not null among the rows after."""
-        later = self.in_pieces().rowsBetween(1, Window.unboundedFollowing)
         place = F.struct(*self.order)
         pieces = self._cut(rows).groupBy(PIECE, *self.by).agg(
             *[F.min_by(v, F.when(v.isNotNull(), place)).alias(n) for n, v in values.items()]
         )
         over = Window.partitionBy(*self.by).orderBy(PIECE).rowsBetween(1, Window.unboundedFollowing)
         pieces = pieces.select(PIECE, *self.by, *[F.first(n, True).over(over).alias(n) for n in values])
-        found = {n: F.first(v, True).over(later) for n, v in values.items()}
-        return self._joined(rows, found, pieces, F.coalesce)
+        # Unlike a frame up to the last row, this takes one pass, however long the piece is.
+        found = {n: F.expr(f"lead(`{n}`) IGNORE NULLS").over(self.in_pieces()) for n in values}
+        return self._joined(rows.withColumns(values), found, pieces, F.coalesce)
 
     def sum_up(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the sum of a value over the rows so far, the row itself included."""
