comment_context: keep the union of whole and cut tickets from failing on renamed columns

Symptom: Rows that come from a union with missing columns could fail with "key not found" when a chain's whole and cut groups were put together.
Evidence: Spark keeps conditions on the columns' earlier names for checkpointed rows, and its optimizer looks them up when it handles a union.
Fix: A filter on the piece number, true for every cut row, stands between the checkpoint and the union.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 673 -> 457 s, shuffle 1.33 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1715 -> 1443 s, shuffle 7.85 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.30 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 10255 -> 572 s, shuffle 1.30 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 1171 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -47,7 +47,8 @@ class Chains:
         frequent = rows.select(group.alias("group")).stat.freqItems(["group"], max(1 / parts, 2e-4)).first()[0]
         cut = rows.filter(group.isin(frequent)).repartitionByRange(parts, *_sorted([*self.by, *self.order]))
         cut = cut.withColumn(PIECE, F.spark_partition_id()).checkpoint()
-        return rows.filter(~group.isin(frequent)).withColumn(PIECE, F.lit(WHOLE)).unionByName(cut)
+        # _cut() keeps all these rows.  Without it, the union can fail on what Spark knows of the columns' earlier names.
+        return rows.filter(~group.isin(frequent)).withColumn(PIECE, F.lit(WHOLE)).unionByName(self._cut(cut))
 
     def in_pieces(self) -> Window:
         """The rows of a group that belong to one piece, in order."""
