@@ -84,6 +84,21 @@ def test_chains_with_a_hot_group(spark):
         assert r.total == sum(at for at, _ in group if at <= r.at)
 
 
+def test_waits_look_along_a_conversation_twice(service):
+    plan = history.customer_waits(service)._jdf.queryExecution().executedPlan().toString()
+    # Each look has a window along the rows and one along the pieces; the second look's pieces rest on the first look.
+    assert plan.count("Window ") <= 6
+
+
+def test_many_messages_in_one_wait(spark, tables):
+    said = [(i, 102, 21, "ancora", 0, march(19, 10)) for i in range(1, 400)]
+    said += [(400, 102, 11, "eccomi", 0, march(19, 12)), (401, 102, 22, "anch'io", 0, march(19, 13)), (402, 102, 21, "grazie", 0, march(20))]
+    # Every message comes twice, and one names a ticket that doesn't exist.
+    comments = spark.createDataFrame([*said, *said, (403, 999, 21, "perso", 0, march(20))], schemas.COMMENTS)
+    waits = {r.comment_id: tuple(r)[2:] for r in history.customer_waits(tables.with_(comments=comments)).collect()}
+    assert waits == {1: (march(19, 10), 399, march(19, 12), 11, 2.0), 402: (march(20), 1, None, None, None)}
+
+
 def test_only_long_groups_are_cut(spark):
     rows = [(i % 300 + 2 if i % 5 else 1, i, i) for i in range(3000)]
     laid = Chains(["k"], ["at"]).lay_out(spark.createDataFrame(rows, "k long, at long, v long"))

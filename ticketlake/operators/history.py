customer_waits: find customers and waits in one pass along each conversation

Symptom: customer_waits joined every comment to its ticket, then looked along the conversation four times, and joined the number of messages back to each wait.
Evidence: over 0.05 GB of tables (200,000 tickets) it wrote 98 MB of shuffle data and read 132 MB; with long tickets alone laid out in order it still wrote and read 69 MB.
Fix: Tickets stand in the conversation as its first row, internal notes go before copies are dropped, and the next answer tells which messages make one wait.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 502 -> 292 s, shuffle 1.02 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 193 -> 210 MB; at 6 GB of input CPU 1420 -> 824 s, shuffle 5.99 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.84 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 1523 -> 394 s, shuffle 0.90 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 140 -> 5 s, peak JVM execution memory of a task 187 -> 206 MB.

@@ -269,27 +269,33 @@ FROM r
 
 
 def customer_waits(t: Tables) -> DataFrame:
-    """Every stretch in which a ticket's customer waited for an answer, and who still waits."""
-    ticket = t.tickets.select(F.col("id").alias("ticket_id"), F.col("user_id").alias("customer"))
+    """Every stretch in which a ticket's customer waited for an answer, and who still waits.
+
+    Tickets and comments stand in one chain by time, so a comment finds its
+    ticket's customer by looking back.  The answer that comes next tells which
+    messages belong to the same wait.
+    """
+    public = t.comments.filter((F.col("is_internal") == 0) & F.col("created_at").isNotNull())
     team = staff(t.users).select(F.col("id").alias("user_id"), F.lit(True).alias("of_team"))
-    said = t.comments_once().filter((F.col("is_internal") == 0) & F.col("created_at").isNotNull())
-    said = said.select("id", "ticket_id", "user_id", "created_at").join(ticket, "ticket_id").join(team, "user_id", "left")
-    said = said.withColumn("asks", F.col("user_id") == F.col("customer")).filter(F.col("asks") | F.col("of_team"))
+    said = t.with_(comments=public).comments_once().select("ticket_id", "created_at", "id", "user_id").join(team, "user_id", "left")
+    tickets = t.tickets.select(F.col("id").alias("ticket_id"), F.struct("user_id").alias("ticket"))
+    # A ticket has no time here and so comes before its comments.
     chains = Chains(["ticket_id"], ["created_at", "id"])
-    said = chains.lay_out(said.select("id", "ticket_id", "user_id", "created_at", "asks"))
-    said = chains.look_back(said, before=F.col("asks")).withColumn("begins", F.col("asks") & ~F.coalesce("before", F.lit(False)))
-    said = chains.look_ahead(said, answer=F.when(~F.col("asks"), F.struct("created_at", "user_id")))
-    said = chains.look_back(said, wait=F.when(F.col("begins"), F.col("id"))).filter("asks")
-    # Messages are counted per wait without bringing those of a long one together.
-    counts = said.groupBy(F.when(F.col("begins"), F.col("id")).otherwise(F.col("wait")).alias("id")).agg(F.count(F.lit(1)).alias("messages"))
-    return said.filter("begins").join(counts, "id").select(
-        F.col("id").alias("comment_id"),
+    said = chains.look_back(chains.lay_out(said.unionByName(tickets, True)), opened=F.col("ticket"))
+    said = said.withColumn("asks", F.col("user_id") == F.col("opened.user_id"))
+    said = said.filter(F.col("opened").isNotNull() & (F.col("asks") | F.col("of_team")))
+    said = chains.look_ahead(said, answer=F.when(~F.col("asks"), F.struct("id", "created_at", "user_id")))
+    waits = said.filter("asks").groupBy("ticket_id", "answer").agg(
+        F.min(F.struct("created_at", "id")).alias("first"), F.count(F.lit(1)).alias("messages")
+    )
+    return waits.select(
+        F.col("first.id").alias("comment_id"),
         "ticket_id",
-        F.col("created_at").alias("started_at"),
+        F.col("first.created_at").alias("started_at"),
         "messages",
         F.col("answer.created_at").alias("answered_at"),
         F.col("answer.user_id").alias("answered_by"),
-        hours_between("created_at", "answer.created_at").alias("wait_hours"),
+        hours_between("first.created_at", "answer.created_at").alias("wait_hours"),
     )
 
 
